@@ -20,18 +20,20 @@ from cirrus.operators.common import LOC, lookback
 
 
 def hourly_trends(obs: DataFrame, as_of, hours: float = 24,
-                  null_deviation_as_zero: bool = False) -> DataFrame:
+                  null_deviation_as_zero: bool = False, decimal_mean: bool = False) -> DataFrame:
     """Temperature statistics per location and hour of the lookback.
 
     ``temp_variance`` is the sample standard deviation (NULL under two
-    values, or 0 with ``null_deviation_as_zero`` for exports).
+    values, or 0 with ``null_deviation_as_zero`` for exports);
+    ``decimal_mean`` keeps the mean as an exact decimal for fixed-point output.
     """
     dev = F.stddev_samp("temperature_f")
     if null_deviation_as_zero:
         dev = F.coalesce(dev, F.lit(0.0))
+    mean = exact_mean("temperature_f") if decimal_mean else mean_double("temperature_f")
     return (lookback(obs, as_of, hours=hours)
             .groupBy(*LOC, F.date_trunc("hour", "recorded_at").alias("hour"))
-            .agg(mean_double("temperature_f").alias("avg_temp"),
+            .agg(mean.alias("avg_temp"),
                  F.max("temperature_f").alias("max_temp"),
                  F.min("temperature_f").alias("min_temp"),
                  dev.alias("temp_variance"),
@@ -69,13 +71,15 @@ def weekly_comparison(obs: DataFrame, as_of, rounded: bool = True) -> DataFrame:
     this_m = F.col("_this").cast("decimal(30,18)")
     last_m = F.col("_last").cast("decimal(30,18)")
     change = this_m - last_m
-    pct = F.try_divide(change * F.lit(100).cast("decimal(3,0)"), last_m)
+    pct = F.try_divide((change * F.lit(100).cast("decimal(3,0)")).cast("decimal(24,12)"),
+                       last_m.cast("decimal(22,12)"))
     if not rounded:
         return agg.select(*LOC,
                           this_m.cast("double").alias("avg_temp_current"),
                           last_m.cast("double").alias("avg_temp_last"),
                           change.cast("double").alias("temp_change"),
-                          pct.cast("double").alias("percent_change"))
+                          F.try_divide(change.cast("double") * 100, last_m.cast("double"))
+                           .alias("percent_change"))
     trend = (F.when(this_m > last_m, F.lit("🔥 Warming"))
               .when(this_m < last_m, F.lit("❄️ Cooling"))
               .otherwise(F.lit("→ Stable")))
