@@ -23,8 +23,10 @@ from cirrus.operators.common import LOC, lookback
 HOUR = "_hour"
 
 
-def _selected_forecasts(fc: DataFrame, as_of, days: float) -> DataFrame:
-    return lookback(fc, as_of, days=days).withColumn(HOUR, F.date_trunc("hour", "forecast_hour"))
+def _selected_forecasts(fc: DataFrame, as_of, days: float | None) -> DataFrame:
+    """Forecasts fetched within the lookback (all of them when ``days`` is None)."""
+    picked = fc if days is None else lookback(fc, as_of, days=days)
+    return picked.withColumn(HOUR, F.date_trunc("hour", "forecast_hour"))
 
 
 def _candidate_observations(obs: DataFrame, fc_sel: DataFrame) -> DataFrame:

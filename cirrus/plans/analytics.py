@@ -238,3 +238,20 @@ def run_approx_daily_distinct_events(spark, tables_dir):
 
 def run_heavy_message_keys(spark, tables_dir, min_share: float = 0.05):
     return approx.heavy_message_keys(read_messages(spark, tables_dir), min_share)
+
+
+# Learned models
+
+def run_condition_classifier(spark, tables_dir, as_of=DEFAULT_AS_OF, days: float = 30):
+    from cirrus.operators import models
+    return models.condition_classifier(_obs(spark, tables_dir), as_of, days)
+
+
+def run_climate_clusters(spark, tables_dir, as_of=DEFAULT_AS_OF, months: int = 6, k: int = 4):
+    from cirrus.operators import models
+    return models.climate_clusters(_obs(spark, tables_dir), as_of, months, k)
+
+
+def run_next_reading_temperature_model(spark, tables_dir, as_of=DEFAULT_AS_OF, days: float = 30):
+    from cirrus.operators import models
+    return models.next_reading_temperature_model(_obs(spark, tables_dir), as_of, days)
