@@ -53,7 +53,9 @@ def route_messages(msgs: DataFrame) -> DataFrame:
     route = (F.when(F.col("topic") == OBSERVATION_TOPIC, F.lit("observation"))
               .when(F.col("topic") == FORECAST_TOPIC, F.lit("forecast"))
               .otherwise(F.lit("skip")))
-    return msgs.dropDuplicates(MESSAGE_ID).withColumn("route", route)
+    # Redelivered copies share (topic, partition, offset) and every other column, so a
+    # whole-row distinct removes them with a hash aggregate (no sort of the message text).
+    return msgs.distinct().withColumn("route", route)
 
 
 def _wire_ddl(fields: dict[str, str]) -> str:
