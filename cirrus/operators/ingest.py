@@ -161,14 +161,18 @@ FC_LAST = ["current_weather_code", "current_summary", "forecast_weather_code", "
            "message", "recorded_at"]
 
 
-def _resolve(events: DataFrame, key: list[str], first: list[str], last: list[str],
-             seq: Column) -> DataFrame:
-    """One row per key: ``first`` columns of the earliest arrival, ``last`` of the latest."""
-    return (events.withColumn("_seq", seq)
-            .groupBy(*key)
-            .agg(F.min_by(F.struct(*first), "_seq").alias("_f"),
-                 F.max_by(F.struct(*last), "_seq").alias("_l"),
-                 F.min("_seq").alias("first_seq"), F.max("_seq").alias("last_seq"))
+def _resolve(rows: DataFrame, key: list[str], first: list[str], last: list[str]) -> DataFrame:
+    """One row per key: ``first`` columns of the earliest arrival, ``last`` of the latest.
+
+    Rows carry ``first_seq`` and ``last_seq`` (equal for a single event; a
+    resolved snapshot row keeps both), which makes the merge associative:
+    resolving a snapshot together with newer events equals resolving all
+    events at once.
+    """
+    return (rows.groupBy(*key)
+            .agg(F.min_by(F.struct(*first), "first_seq").alias("_f"),
+                 F.max_by(F.struct(*last), "last_seq").alias("_l"),
+                 F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"))
             .select(*key, *[F.col(f"_f.{c}").alias(c) for c in first],
                     *[F.col(f"_l.{c}").alias(c) for c in last], "first_seq", "last_seq"))
 
@@ -177,21 +181,39 @@ def arrival_seq() -> Column:
     return F.struct(*[F.col(c) for c in ARRIVAL])
 
 
-def upsert_observations(accepted_obs: DataFrame, keep_seq: bool = False) -> DataFrame:
-    """Observation table by ``event_id``: first city and state, last measurements and time."""
-    out = _resolve(accepted_obs, ["event_id"], OBS_FIRST, OBS_LAST, arrival_seq())
-    cols = ["event_id", *OBS_FIRST, *OBS_LAST] + (["first_seq", "last_seq"] if keep_seq else [])
-    return out.select(*cols)
+def _as_changes(events: DataFrame, cols: list[str]) -> DataFrame:
+    return events.select(*cols, arrival_seq().alias("first_seq"), arrival_seq().alias("last_seq"))
+
+
+OBS_COLUMNS = ["event_id", *OBS_FIRST, *OBS_LAST]
+FC_COLUMNS = ["event_id", "city", "state", "current_time", "current_weather_code",
+              "current_summary", "forecast_hour", "forecast_weather_code", "forecast_summary",
+              "temperature_f", "humidity", "pressure_hpa", "wind_speed_mph", "precipitation_inch",
+              "message", "recorded_at"]
+
+
+def upsert_observations(accepted_obs: DataFrame, keep_seq: bool = False,
+                        base: DataFrame | None = None) -> DataFrame:
+    """Observation table by ``event_id``: first city and state, last measurements and time.
+
+    ``base`` is an earlier resolved table with its sequences (``keep_seq``),
+    to which the events are applied.
+    """
+    rows = _as_changes(accepted_obs, OBS_COLUMNS)
+    if base is not None:
+        rows = rows.unionByName(base.select(*OBS_COLUMNS, "first_seq", "last_seq"))
+    out = _resolve(rows, ["event_id"], OBS_FIRST, OBS_LAST)
+    return out.select(*OBS_COLUMNS, *(["first_seq", "last_seq"] if keep_seq else []))
 
 
-def upsert_forecasts(accepted_fc: DataFrame, keep_seq: bool = False) -> DataFrame:
+def upsert_forecasts(accepted_fc: DataFrame, keep_seq: bool = False,
+                     base: DataFrame | None = None) -> DataFrame:
     """Forecast table by (city, state, current_time, forecast_hour): first event id, last values."""
-    out = _resolve(accepted_fc, FC_KEY, FC_FIRST, FC_LAST, arrival_seq())
-    cols = ["event_id", "city", "state", "current_time", "current_weather_code",
-            "current_summary", "forecast_hour", "forecast_weather_code", "forecast_summary",
-            "temperature_f", "humidity", "pressure_hpa", "wind_speed_mph", "precipitation_inch",
-            "message", "recorded_at"] + (["first_seq", "last_seq"] if keep_seq else [])
-    return out.select(*cols)
+    rows = _as_changes(accepted_fc, FC_COLUMNS)
+    if base is not None:
+        rows = rows.unionByName(base.select(*FC_COLUMNS, "first_seq", "last_seq"))
+    out = _resolve(rows, FC_KEY, FC_FIRST, FC_LAST)
+    return out.select(*FC_COLUMNS, *(["first_seq", "last_seq"] if keep_seq else []))
 
 
 def merge_observation_changes(stored: DataFrame, accepted_obs: DataFrame) -> DataFrame:

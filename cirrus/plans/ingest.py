@@ -9,8 +9,8 @@ from cirrus.functions.timeutil import to_datetime
 from cirrus.operators import events, ingest
 from cirrus.sources import documents
 from cirrus.sources.sinks import run_folder, write_parquet
-from cirrus.sources.tables import (OBSERVATION_COLUMNS, FORECAST_COLUMNS, read_observations_since,
-                                   read_table)
+from cirrus.sources.tables import (FORECAST_COLUMNS, OBSERVATION_COLUMNS, read_observations_since,
+                                   read_partitioned, read_table, write_partitioned)
 
 
 def _lists(spark, tables_dir):
@@ -148,20 +148,23 @@ def quarantine_rejected_messages(spark: SparkSession, tables_dir: str,
 
 
 def upsert_observations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and write the observation table from the message log; return it read back."""
+    """Build the observation table from the message log and write it by reading date.
+
+    Returns the table read back (without the partition column).
+    """
     out_dir = out_dir or run_folder(spark, "observations")
     table = ingest.upsert_observations(ingest.accepted_events(_routed(spark, tables_dir),
                                                               "observation"))
-    write_parquet(table, out_dir)
-    return spark.read.parquet(out_dir)
+    write_partitioned(table, out_dir, "observations")
+    return read_partitioned(spark, out_dir, "observations")
 
 
 def upsert_forecasts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and write the forecast table from the message log; return it read back."""
+    """Build the forecast table from the message log and write it by fetch date; return it read back."""
     out_dir = out_dir or run_folder(spark, "forecasts")
     table = ingest.upsert_forecasts(ingest.accepted_events(_routed(spark, tables_dir), "forecast"))
-    write_parquet(table, out_dir)
-    return spark.read.parquet(out_dir)
+    write_partitioned(table, out_dir, "forecasts")
+    return read_partitioned(spark, out_dir, "forecasts")
 
 
 def run_merge_observation_changes(spark, tables_dir):

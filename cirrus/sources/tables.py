@@ -86,3 +86,34 @@ def read_observations_since(spark: SparkSession, tables_dir: str, since) -> Data
 
 def location_cols() -> list:
     return [F.col("city"), F.col("state")]
+
+
+# Layout of the tables this library writes: one folder per reading date, files sorted by
+# location and time inside each date, so a lookback prunes whole folders and a location
+# filter skips row groups by their min/max statistics.
+PARTITION_COLUMNS = {"observations": ("reading_date", "recorded_at"),
+                     "forecasts": ("fetch_date", "recorded_at")}
+
+
+def write_partitioned(df: DataFrame, path: str, kind: str) -> str:
+    """Write a resolved observation or forecast table in the date-partitioned layout."""
+    part, ts = PARTITION_COLUMNS[kind]
+    (df.withColumn(part, F.to_date(ts))
+       .repartitionByRange(part, "city", "state", ts)
+       .sortWithinPartitions(part, "city", "state", ts)
+       .write.mode("errorifexists").partitionBy(part).parquet(path))
+    return path
+
+
+def read_partitioned(spark: SparkSession, path: str, kind: str, since=None) -> DataFrame:
+    """Read a table written by ``write_partitioned``, optionally from ``since`` on.
+
+    The bound on the timestamp is repeated on the date partition column, so
+    Spark lists and reads only the folders of dates on or after it.
+    """
+    part, ts = PARTITION_COLUMNS[kind]
+    df = spark.read.parquet(path)
+    if since is not None:
+        bound = to_datetime(since)
+        df = df.filter((F.col(part) >= F.lit(bound.date())) & at_or_after(ts, bound))
+    return df.drop(part)

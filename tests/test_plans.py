@@ -48,3 +48,19 @@ def test_forecast_pairs_do_not_fan_out_before_aggregation(spark, sf001):
     text = _formatted(jobs.run_forecast_accuracy(spark, sf001))
     # Both sides are collapsed to distinct values before the join.
     assert text.count("HashAggregate") >= 4
+
+
+def test_written_tables_prune_dates(spark, sf001):
+    import tempfile
+
+    from cirrus.plans import ingest as ingest_jobs
+    from cirrus.sources.tables import read_partitioned
+
+    out = tempfile.mkdtemp(prefix="cirrus-layout-") + "/observations"
+    table = ingest_jobs.upsert_observations(spark, sf001, out_dir=out)
+    recent = read_partitioned(spark, out, "observations", since="2025-06-20 00:00:00")
+    text = _formatted(recent)
+    import re
+
+    assert re.search(r"PartitionFilters: \[.*\(reading_date#\d+ >= 2025-06-20\)", text)
+    assert recent.count() == table.filter("recorded_at >= '2025-06-20 00:00:00'").count()
