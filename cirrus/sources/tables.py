@@ -98,8 +98,12 @@ PARTITION_COLUMNS = {"observations": ("reading_date", "recorded_at"),
 def write_partitioned(df: DataFrame, path: str, kind: str) -> str:
     """Write a resolved observation or forecast table in the date-partitioned layout."""
     part, ts = PARTITION_COLUMNS[kind]
+    # The rebalance hint groups rows by date for few files per date, while adaptive execution
+    # splits a date larger than the advisory partition size into several tasks and merges
+    # small ones, so a heavy date or location does not become one task.  Each task sorts by
+    # date, location and time, so every file is ordered for min/max skipping.
     (df.withColumn(part, F.to_date(ts))
-       .repartitionByRange(part, "city", "state", ts)
+       .hint("rebalance", part)
        .sortWithinPartitions(part, "city", "state", ts)
        .write.mode("errorifexists").partitionBy(part).parquet(path))
     return path
