@@ -29,24 +29,25 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
                    nxt: bool = True, sort_key: Sequence[Column] | None = None) -> DataFrame:
     """Add ``prev_row`` / ``next_row`` structs of ``fields`` from the adjacent rows.
 
-    ``order`` is the window order (sort expressions); ``sort_key`` gives the
-    same order as plain columns, compared as a struct with nulls first, and
-    defaults to ``order`` when it holds only ascending plain columns.  A row
-    without a predecessor (successor) gets a NULL struct.
+    ``order`` is the window order (sort expressions); ``sort_key`` is kept
+    for callers that state the same order as plain columns.  A row without a
+    predecessor (successor) gets a NULL struct.
+
+    The chunk edges (first and last row of each chunk) are read off the
+    windowed rows themselves, so the input is scanned and shuffled once; the
+    per-chunk table that stitches neighbouring chunks has one row per
+    (location, chunk) and is joined back on the same keys.
     """
-    sort_key = _cols(order) if sort_key is None else list(sort_key)
     d = (df.withColumn(CHUNK, chunk)
-           .withColumn("_payload", F.struct(*[F.col(f) for f in fields]))
-           .withColumn("_ord", F.struct(*sort_key)))
+           .withColumn("_payload", F.struct(*[F.col(f) for f in fields])))
     inner = Window.partitionBy(*keys, CHUNK).orderBy(*_cols(order))
-    if prev:
-        d = d.withColumn("_prev_in", F.lag("_payload").over(inner))
-    if nxt:
-        d = d.withColumn("_next_in", F.lead("_payload").over(inner))
-
-    edges = (d.groupBy(*keys, CHUNK)
-              .agg(F.min_by("_payload", "_ord").alias("_first"),
-                   F.max_by("_payload", "_ord").alias("_last")))
+    d = (d.withColumn("_prev_in", F.lag("_payload").over(inner))
+          .withColumn("_next_in", F.lead("_payload").over(inner)))
+    is_first, is_last = F.col("_prev_in").isNull(), F.col("_next_in").isNull()
+    edges = (d.filter(is_first | is_last)
+              .groupBy(*keys, CHUNK)
+              .agg(F.max_by("_payload", is_first.cast("int")).alias("_first"),
+                   F.max_by("_payload", is_last.cast("int")).alias("_last")))
     across = Window.partitionBy(*keys).orderBy(CHUNK)
     stitch = edges.select(*keys, CHUNK,
                           F.lag("_last").over(across).alias("_prev_chunk"),
@@ -56,8 +57,7 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
         out = out.withColumn("prev_row", F.coalesce("_prev_in", "_prev_chunk"))
     if nxt:
         out = out.withColumn("next_row", F.coalesce("_next_in", "_next_chunk"))
-    return out.drop("_payload", "_ord", "_prev_in", "_next_in", "_prev_chunk", "_next_chunk",
-                    CHUNK)
+    return out.drop("_payload", "_prev_in", "_next_in", "_prev_chunk", "_next_chunk", CHUNK)
 
 
 def with_running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
