@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,13 +80,17 @@ def poll_weather_events(spark: SparkSession, tables_dir: str, out_dir: str | Non
         read_table(spark, tables_dir, "geocode_responses")).select("city"), "city", "left_semi")
     responses = read_table(spark, tables_dir, "api_responses").join(
         polled, ["city", "state"], "left_semi")
-    parsed = events.parse_responses(responses)
-    obs_msgs = events.encode_messages(events.observation_events(parsed), events.OBSERVATION_TOPIC,
-                                      list(ingest.OBS_FIELDS))
-    fc_msgs = events.encode_messages(events.forecast_events(parsed), events.FORECAST_TOPIC,
-                                     list(ingest.FC_FIELDS))
-    write_parquet(obs_msgs.unionByName(fc_msgs), f"{out_dir}/messages", ["topic"])
-    write_parquet(events.poll_outcomes(parsed), f"{out_dir}/poll_outcomes")
+    # Both outputs read the parsed responses; keep them for the two writes of this run.
+    parsed = events.parse_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        obs_msgs = events.encode_messages(events.observation_events(parsed),
+                                          events.OBSERVATION_TOPIC, list(ingest.OBS_FIELDS))
+        fc_msgs = events.encode_messages(events.forecast_events(parsed), events.FORECAST_TOPIC,
+                                         list(ingest.FC_FIELDS))
+        write_parquet(obs_msgs.unionByName(fc_msgs), f"{out_dir}/messages", ["topic"])
+        write_parquet(events.poll_outcomes(parsed), f"{out_dir}/poll_outcomes")
+    finally:
+        parsed.unpersist()
     return (spark.read.parquet(f"{out_dir}/messages")
             .select("topic", "key", "event_id", "value"))
 
