@@ -75,3 +75,40 @@ def change_message(current_code: Column, forecast_code: Column,
     return (F.when(current_code == forecast_code, F.lit("Expect conditions to continue"))
             .otherwise(F.concat(F.lit("Expect weather to change - "), current_summary,
                                 F.lit(" to "), forecast_summary)))
+
+
+# Full state names as the geocoder reports them in admin1, by state code.
+STATE_NAMES: dict[str, str] = {
+    "AL": "Alabama", "AK": "Alaska", "AZ": "Arizona", "AR": "Arkansas", "CA": "California",
+    "CO": "Colorado", "CT": "Connecticut", "DE": "Delaware", "DC": "District of Columbia",
+    "FL": "Florida", "GA": "Georgia", "HI": "Hawaii", "ID": "Idaho", "IL": "Illinois",
+    "IN": "Indiana", "IA": "Iowa", "KS": "Kansas", "KY": "Kentucky", "LA": "Louisiana",
+    "ME": "Maine", "MD": "Maryland", "MA": "Massachusetts", "MI": "Michigan", "MN": "Minnesota",
+    "MS": "Mississippi", "MO": "Missouri", "MT": "Montana", "NE": "Nebraska", "NV": "Nevada",
+    "NH": "New Hampshire", "NJ": "New Jersey", "NM": "New Mexico", "NY": "New York",
+    "NC": "North Carolina", "ND": "North Dakota", "OH": "Ohio", "OK": "Oklahoma", "OR": "Oregon",
+    "PA": "Pennsylvania", "PR": "Puerto Rico", "RI": "Rhode Island", "SC": "South Carolina",
+    "SD": "South Dakota", "TN": "Tennessee", "TX": "Texas", "UT": "Utah", "VT": "Vermont",
+    "VA": "Virginia", "WA": "Washington", "WV": "West Virginia", "WI": "Wisconsin",
+    "WY": "Wyoming",
+}
+
+
+def state_name(state: Column | str) -> Column:
+    """Full name of a state code, NULL for an unknown code."""
+    state = F.col(state) if isinstance(state, str) else state
+    return F.try_element_at(_map_literal(STATE_NAMES.items()), state)
+
+
+def label_conditions(df, code_col: str = "weather_code", out_col: str = "summary"):
+    """Add the condition label of ``code_col`` as ``out_col``."""
+    return df.withColumn(out_col, condition_label(code_col))
+
+
+def describe_change(df, current_code: str = "current_weather_code",
+                    forecast_code: str = "forecast_weather_code",
+                    current_summary: str = "current_summary",
+                    forecast_summary: str = "forecast_summary", out_col: str = "message"):
+    """Add the forecast's change message computed from its codes and labels."""
+    return df.withColumn(out_col, change_message(F.col(current_code), F.col(forecast_code),
+                                                 F.col(current_summary), F.col(forecast_summary)))

@@ -28,18 +28,26 @@ OBSERVATION_TOPIC = "weather.current"
 FORECAST_TOPIC = "weather.forecast_comparison"
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
+def parse_responses(responses: DataFrame, strict: bool = False) -> DataFrame:
     """Decode each distinct landed response and decide whether it is accepted.
 
     Adds ``resp`` (the decoded body), ``accepted`` and ``reason``: ``status``
     for a non-200 status, ``decode`` for a body that is not a JSON object of
-    the documented shapes, ``hourly`` for fewer than two hourly times.
+    the documented shapes, ``hourly`` for fewer than two hourly times.  By
+    default missing or null current values later read as 0; with ``strict``
+    such a response is rejected with reason ``missing`` instead.
     """
     d = responses.dropDuplicates().withColumn("resp", strict_json(F.col("body"), RESPONSE_DDL))
     reason = (F.when(F.col("status") != 200, F.lit("status"))
                .when(~decoded_ok(F.col("resp")), F.lit("decode"))
                .when(F.coalesce(F.size(F.col("resp.hourly.time")), F.lit(-1)) < 2,
                      F.lit("hourly")))
+    if strict:
+        cur = F.col("resp.current")
+        missing = cur.isNull()
+        for m in ["time", *MEASURES]:
+            missing = missing | cur.getField(m).isNull()
+        reason = reason.when(missing, F.lit("missing"))
     return d.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
 

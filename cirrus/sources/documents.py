@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cirrus.functions.dictionaries import state_name
 from cirrus.functions.jsonfmt import decoded_ok, strict_json
 
 DEFAULT_INTERVAL_MINUTES = 30
@@ -63,16 +64,20 @@ def city_name_collisions(city_lists: DataFrame) -> DataFrame:
             .filter(F.col("state_count") >= 2))
 
 
+def _parsed_geocodes(geocodes: DataFrame) -> DataFrame:
+    return (geocodes.filter(F.col("status") == 200)
+            .withColumn("_g", strict_json(F.col("body"), GEOCODE_DDL))
+            .filter(decoded_ok(F.col("_g")) & (F.size(F.col("_g.results")) >= 1)))
+
+
 def usable_geocodes(geocodes: DataFrame) -> DataFrame:
-    """Per city name, the chosen lookup with at least one candidate.
+    """Per city name, the first candidate of the chosen lookup.
 
-    The latest ``fetched_at`` wins, then the greatest body text.
+    Lookups with status 200 and at least one candidate are usable; the latest
+    ``fetched_at`` wins, then the greatest body text.
     """
-    parsed = (geocodes.filter(F.col("status") == 200)
-              .withColumn("_g", strict_json(F.col("body"), GEOCODE_DDL))
-              .filter(decoded_ok(F.col("_g")) & (F.size(F.col("_g.results")) >= 1)))
     first = F.get(F.col("_g.results"), 0)
-    return (parsed.groupBy("city")
+    return (_parsed_geocodes(geocodes).groupBy("city")
             .agg(F.max_by(F.struct(first.getField("latitude").alias("latitude"),
                                    first.getField("longitude").alias("longitude")),
                           F.struct("fetched_at", "body")).alias("_best"))
@@ -80,11 +85,30 @@ def usable_geocodes(geocodes: DataFrame) -> DataFrame:
                     F.col("_best.longitude").alias("longitude")))
 
 
-def resolve_locations(locations: DataFrame, geocodes: DataFrame) -> DataFrame:
-    """Coordinates of the first candidate for each location's city name; the state is ignored.
+def _state_matched_geocodes(locations: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """Per location, the first candidate of the chosen lookup whose admin1 names its state."""
+    chosen = (_parsed_geocodes(geocodes).groupBy("city")
+              .agg(F.max_by(F.col("_g.results"), F.struct("fetched_at", "body")).alias("_results")))
+    per_loc = locations.join(chosen, "city", "inner").withColumn("_name", state_name("state"))
+    matching = F.filter("_results", lambda c: (c.getField("admin1") == F.col("_name"))
+                        & (c.getField("country_code") == F.lit("US")))
+    best = F.get(matching, 0)
+    return (per_loc.filter(best.isNotNull())
+            .select("city", "state", best.getField("latitude").alias("latitude"),
+                    best.getField("longitude").alias("longitude")))
+
+
+def resolve_locations(locations: DataFrame, geocodes: DataFrame,
+                      match_state: bool = False) -> DataFrame:
+    """Coordinates for each location from its city name's geocoding lookup.
 
-    Locations without a usable lookup are dropped.
+    By default the first candidate is taken whatever its state, so cities
+    sharing a name in two states get the same coordinates; with
+    ``match_state`` the first US candidate whose admin1 is the location's
+    state is taken instead.  Locations without a usable lookup are dropped.
     """
+    if match_state:
+        return _state_matched_geocodes(locations, geocodes)
     return locations.join(usable_geocodes(geocodes), "city", "inner").select(
         "city", "state", "latitude", "longitude")
 

@@ -77,3 +77,20 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     schema = ", ".join(f"`{c}` STRING" for c in columns)
     return (spark.read.schema(schema).option("header", "true").option("escape", '"')
             .csv(path))
+
+
+def export_csv(df: DataFrame, path: str) -> bool:
+    """Write a non-empty result as one CSV with a header of its column names.
+
+    An empty result writes nothing; returns whether a file was written.
+    """
+    if df.isEmpty():
+        return False
+    write_csv(df, path)
+    return True
+
+
+def write_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
+    """Publish ``topic, key, value`` rows to Kafka (needs the Kafka connector on the classpath)."""
+    (messages.select("topic", "key", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).save())

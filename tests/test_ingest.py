@@ -195,3 +195,22 @@ def test_city_lists_and_geocodes(spark):
     resolved = documents.resolve_locations(documents.listed_locations(lists), geo)
     got = sorted(tuple(r) for r in resolved.collect())
     assert got == [("A", "AZ", 5.0, 6.0), ("A", "NM", 5.0, 6.0)]
+
+
+def test_state_matched_geocoding_and_strict_responses(spark):
+    geo = spark.createDataFrame([
+        ("A", 200, json.dumps({"results": [
+            {"latitude": 1.0, "longitude": 2.0, "admin1": "Texas", "country_code": "US"},
+            {"latitude": 3.0, "longitude": 4.0, "admin1": "Arizona", "country_code": "CA"},
+            {"latitude": 5.0, "longitude": 6.0, "admin1": "Arizona", "country_code": "US"}]}),
+         dt.datetime(2024, 1, 1)),
+    ], "city string, status int, body string, fetched_at timestamp")
+    locs = spark.createDataFrame([("A", "AZ"), ("A", "NM")], "city string, state string")
+    got = sorted(tuple(r) for r in documents.resolve_locations(locs, geo, match_state=True).collect())
+    assert got == [("A", "AZ", 5.0, 6.0)]
+    rows = [(1, "Ok", "AZ", FETCHED, 200, _body()),
+            (1, "Gap", "AZ", FETCHED, 200, _body().replace('"temperature_2m": 76.8', '"temperature_2m": null'))]
+    df = spark.createDataFrame(rows, API_RESPONSE_DDL)
+    lenient = {r.city: r.reason for r in events.parse_responses(df).collect()}
+    strict = {r.city: r.reason for r in events.parse_responses(df, strict=True).collect()}
+    assert lenient == {"Ok": None, "Gap": None} and strict == {"Ok": None, "Gap": "missing"}
