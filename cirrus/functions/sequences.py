@@ -29,25 +29,29 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
                    nxt: bool = True, sort_key: Sequence[Column] | None = None) -> DataFrame:
     """Add ``prev_row`` / ``next_row`` structs of ``fields`` from the adjacent rows.
 
-    ``order`` is the window order (sort expressions); ``sort_key`` is kept
-    for callers that state the same order as plain columns.  A row without a
-    predecessor (successor) gets a NULL struct.
+    ``order`` is the window order (sort expressions); ``sort_key`` gives the
+    same order as plain columns, compared as a struct with nulls first, and
+    defaults to ``order`` when it holds only ascending plain columns.  A row
+    without a predecessor (successor) gets a NULL struct.
 
-    The chunk edges (first and last row of each chunk) are read off the
-    windowed rows themselves, so the input is scanned and shuffled once; the
-    per-chunk table that stitches neighbouring chunks has one row per
-    (location, chunk) and is joined back on the same keys.
+    Only the window shuffles the full rows.  The first and last row of each
+    chunk come from a separate partial aggregation of the input (one row per
+    chunk and task leaves each map task), whose per-chunk result is stitched
+    with a window over chunks and joined back.
     """
-    d = (df.withColumn(CHUNK, chunk)
-           .withColumn("_payload", F.struct(*[F.col(f) for f in fields])))
+    sort_key = _cols(order) if sort_key is None else list(sort_key)
+    payload = F.struct(*[F.col(f) for f in fields])
+    d = df.withColumn(CHUNK, chunk).withColumn("_payload", payload)
     inner = Window.partitionBy(*keys, CHUNK).orderBy(*_cols(order))
-    d = (d.withColumn("_prev_in", F.lag("_payload").over(inner))
-          .withColumn("_next_in", F.lead("_payload").over(inner)))
-    is_first, is_last = F.col("_prev_in").isNull(), F.col("_next_in").isNull()
-    edges = (d.filter(is_first | is_last)
-              .groupBy(*keys, CHUNK)
-              .agg(F.max_by("_payload", is_first.cast("int")).alias("_first"),
-                   F.max_by("_payload", is_last.cast("int")).alias("_last")))
+    if prev:
+        d = d.withColumn("_prev_in", F.lag("_payload").over(inner))
+    if nxt:
+        d = d.withColumn("_next_in", F.lead("_payload").over(inner))
+
+    edges = (df.withColumn(CHUNK, chunk)
+               .groupBy(*keys, CHUNK)
+               .agg(F.min_by(payload, F.struct(*sort_key)).alias("_first"),
+                    F.max_by(payload, F.struct(*sort_key)).alias("_last")))
     across = Window.partitionBy(*keys).orderBy(CHUNK)
     stitch = edges.select(*keys, CHUNK,
                           F.lag("_last").over(across).alias("_prev_chunk"),
@@ -60,22 +64,27 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     return out.drop("_payload", "_prev_in", "_next_in", "_prev_chunk", "_next_chunk", CHUNK)
 
 
-def with_running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                       chunk: Column, flag: str, out: str) -> DataFrame:
-    """Add ``out``: the running sum of the 0/1 column ``flag`` along ``order`` within ``keys``.
+def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+                  chunk: Column | str, out: str) -> DataFrame:
+    """Add ``out``: the 1-based position of each row along ``order`` within ``keys``.
 
-    Inside a chunk the sum is a window; each chunk then adds the total of all
-    earlier chunks of its keys, taken from a per-chunk table.
+    The position is the row number inside the row's chunk plus the number of
+    rows of the same keys in earlier chunks.  Those counts are a partially
+    aggregated count per chunk (no ordering needed), accumulated by a window
+    over the small per-chunk table; only the row-number window moves full rows.
+    ``chunk`` may name an existing column, which is kept, so that successive
+    calls over the same chunks share one partitioning.
     """
-    d = df.withColumn(CHUNK, chunk)
-    inner = (Window.partitionBy(*keys, CHUNK).orderBy(*_cols(order))
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    d = d.withColumn("_local", F.sum(F.col(flag)).over(inner))
-    totals = d.groupBy(*keys, CHUNK).agg(F.sum(F.col(flag)).alias("_chunk_total"))
-    before = (Window.partitionBy(*keys).orderBy(CHUNK)
+    name = chunk if isinstance(chunk, str) else CHUNK
+    base = df if isinstance(chunk, str) else df.withColumn(CHUNK, chunk)
+    inner = Window.partitionBy(*keys, name).orderBy(*_cols(order))
+    d = base.withColumn("_rn", F.row_number().over(inner))
+    counts = base.groupBy(*keys, name).agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy(*keys).orderBy(name)
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*keys, CHUNK,
-                            F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)).alias("_offset"))
-    return (d.join(offsets, [*keys, CHUNK], "left")
-             .withColumn(out, F.col("_local") + F.col("_offset"))
-             .drop("_local", "_offset", CHUNK))
+    offsets = counts.select(*keys, name,
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    out_df = (d.join(offsets, [*keys, name], "left")
+               .withColumn(out, F.col("_rn") + F.col("_offset"))
+               .drop("_rn", "_offset"))
+    return out_df if isinstance(chunk, str) else out_df.drop(CHUNK)

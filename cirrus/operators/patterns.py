@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrus.functions.numeric import exact_mean, mean_double, percent, r2
-from cirrus.functions.sequences import with_neighbors, with_running_count
+from cirrus.functions.sequences import with_neighbors, with_position
 from cirrus.operators.common import (LOC, reading_order, reading_sort_key, hour_chunk,
                                      lookback)
 
@@ -86,23 +86,25 @@ def extreme_events(obs: DataFrame, as_of, days: float = 30) -> DataFrame:
 def condition_streaks(obs: DataFrame, as_of, days: float = 30) -> DataFrame:
     """Longest run of consecutive readings with the same condition, per location and condition.
 
-    Runs are numbered by a running count of run starts (a gaps-and-islands
-    pass), then each run is one group; the earliest run wins ties.
+    Gaps and islands on positions: ``p`` is a reading's position among its
+    location's readings and ``q`` its position among the location's readings
+    of the same condition; ``p - q`` is constant exactly along a run.  Both
+    positions come from chunked row numbers plus per-chunk count offsets, so
+    no task holds a whole location.  The earliest run wins ties.
     """
-    rows = with_neighbors(lookback(obs, as_of, days=days), LOC, reading_order(), hour_chunk(),
-                          ["summary"], nxt=False, sort_key=reading_sort_key())
-    starts = rows.withColumn(
-        "_start", F.when(F.col("prev_row").isNull()
-                         | ~F.col("prev_row.summary").eqNullSafe(F.col("summary")), 1).otherwise(0))
-    numbered = with_running_count(starts, LOC, reading_order(), hour_chunk(), "_start", "_run")
-    runs = (numbered.groupBy(*LOC, "_run")
-                    .agg(F.first("summary").alias("summary"),
-                         F.count(F.lit(1)).alias("_len"),
-                         F.min("recorded_at").alias("_start_at"),
-                         F.max("recorded_at").alias("_end_at")))
+    rows = lookback(obs, as_of, days=days).withColumn("_hour", hour_chunk())
+    order = reading_order()
+    # One chunk column for both positions, so the second window reuses the first one's
+    # partitioning (location and hour) instead of shuffling again.
+    with_p = with_position(rows, LOC, order, "_hour", "_p")
+    with_q = with_position(with_p, [*LOC, "summary"], order, "_hour", "_q")
+    runs = (with_q.groupBy(*LOC, "summary", (F.col("_p") - F.col("_q")).alias("_island"))
+                  .agg(F.count(F.lit(1)).alias("_len"), F.min("_p").alias("_first"),
+                       F.min("recorded_at").alias("_start_at"),
+                       F.max("recorded_at").alias("_end_at")))
     best = (runs.groupBy(*LOC, "summary")
                 .agg(F.max_by(F.struct("_len", "_start_at", "_end_at"),
-                              F.struct(F.col("_len"), -F.col("_run"))).alias("_b")))
+                              F.struct(F.col("_len"), -F.col("_first"))).alias("_b")))
     return best.select(*LOC, "summary", F.col("_b._len").alias("longest_readings"),
                        F.col("_b._start_at").alias("start_at"), F.col("_b._end_at").alias("end_at"))
 
