@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.functions.timeutil import at_or_after, to_datetime
+from cirrus.session import ensure_utc
 
 OBSERVATION_DDL = (
     "event_id STRING, city STRING, state STRING, temperature_f DECIMAL(5,2), humidity INT, "
@@ -59,7 +60,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one stored or landed table with its fixed schema."""
+    """Scan one stored or landed table with its fixed schema.
+
+    Timestamps hold wall-clock digits stored as UTC, so the session zone is
+    pinned to UTC first; hour and day buckets and lookback bounds depend on it.
+    """
+    ensure_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
