@@ -39,11 +39,8 @@ def decoded_ok(parsed: Column) -> Column:
 
 def rfc3339_wall_clock(text: Column) -> Column:
     """Wall-clock digits of an RFC 3339 string (offset dropped, fraction cut to µs); NULL if invalid."""
-    date = F.regexp_extract(text, RFC3339, 1)
-    clock = F.regexp_extract(text, RFC3339, 2)
-    frac = F.substring(F.regexp_extract(text, RFC3339, 3), 1, 7)
-    stamp = F.concat(date, F.lit(" "), clock, frac)
-    return F.when(text.rlike(RFC3339), F.try_to_timestamp(stamp))
+    local = F.regexp_replace(text, RFC3339, "$1 $2$3")
+    return F.when(text.rlike(RFC3339), local.try_cast("timestamp"))
 
 
 def api_minute_time(text: Column) -> Column:

@@ -63,13 +63,13 @@ def _wire_ddl(fields: dict[str, str]) -> str:
     return ", ".join(f"`{name}` {kinds[kind]}" for name, kind in fields.items())
 
 
-def decode_messages(routed: DataFrame, kind: str) -> DataFrame:
-    """Decode the routed messages of ``kind`` into typed fields plus ``error``.
+def _decoded_parts(routed: DataFrame, kind: str) -> DataFrame:
+    """Routed messages of ``kind`` with the decoded struct ``_v``, typed fields and ``_bad``.
 
-    Missing or null fields become 0, the empty string or 0001-01-01; times
-    keep their wall-clock digits.  Invalid JSON, a wrong type, a non-finite
-    number or a time that is not RFC 3339 gives ``error = 'decode'`` and
-    NULL fields.  Envelope columns are kept.
+    ``_bad`` marks invalid or truncated JSON, a wrong JSON type, a
+    non-finite number or a time that is not RFC 3339.  Typed fields apply
+    the defaults for missing or null values (0, the empty string,
+    0001-01-01); they are meaningful only where ``_bad`` is false.
     """
     fields = FIELDS[kind]
     d = routed.filter(F.col("route") == kind).withColumn(
@@ -88,10 +88,28 @@ def decode_messages(routed: DataFrame, kind: str) -> DataFrame:
             typed[name] = F.coalesce(raw, F.lit(0))
         else:
             typed[name] = F.coalesce(raw, F.lit(""))
-    d = d.withColumn("_bad", bad)
-    cols = [F.when(~F.col("_bad"), expr).alias(name) for name, expr in typed.items()]
-    return d.select(*[c for c in routed.columns if c != "route"], *cols,
-                    F.when(F.col("_bad"), F.lit("decode")).alias("error"))
+    envelope = [c for c in routed.columns if c != "route"]
+    return d.select(*envelope, *[e.alias(n) for n, e in typed.items()], bad.alias("_bad"))
+
+
+def decode_messages(routed: DataFrame, kind: str) -> DataFrame:
+    """Decode the routed messages of ``kind`` into typed fields plus ``error``.
+
+    Missing or null fields become 0, the empty string or 0001-01-01; times
+    keep their wall-clock digits.  A message that cannot be decoded gets
+    ``error = 'decode'`` and NULL fields.  Envelope columns are kept.
+    """
+    parts = _decoded_parts(routed, kind)
+    envelope = [c for c in routed.columns if c != "route"]
+    return parts.select(*envelope,
+                        *[F.when(~F.col("_bad"), F.col(n)).alias(n) for n in FIELDS[kind]],
+                        F.when(F.col("_bad"), F.lit("decode")).alias("error"))
+
+
+def _decoded_clean(routed: DataFrame, kind: str) -> DataFrame:
+    """Cleanly decoded messages of ``kind`` (``error`` NULL), without per-field guards."""
+    return (_decoded_parts(routed, kind).filter(~F.col("_bad")).drop("_bad")
+            .withColumn("error", F.lit(None).cast("string")))
 
 
 def _rounded(value: Column, precision: int, scale: int) -> Column:
@@ -139,7 +157,8 @@ def rejected_messages(routed: DataFrame) -> DataFrame:
         bad_decode = dec.filter(F.col("error").isNotNull()).select(
             *MESSAGE_ID, "key", "value", "timestamp", F.lit("decode").alias("stage"),
             F.lit("decode").alias("reason"))
-        bad_valid = validate_events(dec, kind).filter(~F.col("accepted")).select(
+        validated = validate_events(_decoded_clean(routed, kind), kind)
+        bad_valid = validated.filter(~F.col("accepted")).select(
             *MESSAGE_ID, "key", "value", "timestamp", F.lit("validate").alias("stage"), "reason")
         part = bad_decode.unionByName(bad_valid)
         out = part if out is None else out.unionByName(part)
@@ -148,7 +167,7 @@ def rejected_messages(routed: DataFrame) -> DataFrame:
 
 def accepted_events(routed: DataFrame, kind: str) -> DataFrame:
     """Accepted events of ``kind`` with rounded decimals and envelope columns."""
-    return validate_events(decode_messages(routed, kind), kind).filter("accepted")
+    return validate_events(_decoded_clean(routed, kind), kind).filter("accepted")
 
 
 OBS_FIRST = ["city", "state"]
