@@ -127,8 +127,7 @@ def test_smoothing_across_many_partitions(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "64")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        df = _skewed_rows(spark).withColumn("humidity", __import__("pyspark.sql.functions",
-                                                                   fromlist=["lit"]).lit(50))
+        df = _skewed_rows(spark).withColumn("humidity", F.lit(50))
         got = smoothed_temperature(df, "2025-07-01 00:00:00", days=60).toPandas()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
