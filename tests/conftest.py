@@ -52,6 +52,8 @@ def duck(sf001):
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, Decimal):
         return float(v)
     if isinstance(v, float) and v != v:
