@@ -16,10 +16,17 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def duckdb_sql(name: str, as_of=DEFAULT_AS_OF) -> str:
-    """The statement for analysis ``name`` at ``as_of``."""
+    """The statement for analysis ``name`` at ``as_of``.
+
+    ``{observation_messages}`` and ``{forecast_messages}`` stand for the
+    shared common table expressions in ``sql/_<name>.sql`` that decode and
+    validate the message log.
+    """
     text = (SQL_DIR / f"{name}.sql").read_text()
+    for part in SQL_DIR.glob("_*.sql"):
+        text = text.replace("{" + part.stem[1:] + "}", part.read_text())
     return text.replace("{as_of}", to_datetime(as_of).strftime("%Y-%m-%d %H:%M:%S"))
