@@ -22,11 +22,15 @@ def available() -> list[str]:
 def duckdb_sql(name: str, as_of=DEFAULT_AS_OF) -> str:
     """The statement for analysis ``name`` at ``as_of``.
 
-    ``{observation_messages}`` and ``{forecast_messages}`` stand for the
-    shared common table expressions in ``sql/_<name>.sql`` that decode and
-    validate the message log.
+    ``{observation_messages}``, ``{forecast_messages}`` and
+    ``{weather_responses}`` stand for the shared common table expressions in
+    ``sql/_<name>.sql``; ``{query:<name>}`` stands for another statement,
+    used as a subquery.
     """
     text = (SQL_DIR / f"{name}.sql").read_text()
-    for part in SQL_DIR.glob("_*.sql"):
-        text = text.replace("{" + part.stem[1:] + "}", part.read_text())
+    for part in SQL_DIR.glob("*.sql"):
+        if part.stem.startswith("_"):
+            text = text.replace("{" + part.stem[1:] + "}", part.read_text())
+        elif "{query:" + part.stem + "}" in text:
+            text = text.replace("{query:" + part.stem + "}", duckdb_sql(part.stem, as_of))
     return text.replace("{as_of}", to_datetime(as_of).strftime("%Y-%m-%d %H:%M:%S"))
