@@ -48,14 +48,19 @@ LENGTHS = {
 ZERO_TIME = "0001-01-01 00:00:00"
 
 
-def route_messages(msgs: DataFrame) -> DataFrame:
-    """Distinct messages with ``route``: observation, forecast or skip (exact topic names)."""
+def route_messages(msgs: DataFrame, distinct: bool = True) -> DataFrame:
+    """Messages with ``route``: observation, forecast or skip (exact topic names).
+
+    Redelivered copies share (topic, partition, offset) and every other
+    column; ``distinct`` removes them with a whole-row hash aggregate.  The
+    upserts pass ``distinct=False``: a copy carries the same arrival sequence
+    and values, so it cannot change a first or last value, and skipping the
+    de-duplication saves a full shuffle of the log.
+    """
     route = (F.when(F.col("topic") == OBSERVATION_TOPIC, F.lit("observation"))
               .when(F.col("topic") == FORECAST_TOPIC, F.lit("forecast"))
               .otherwise(F.lit("skip")))
-    # Redelivered copies share (topic, partition, offset) and every other column, so a
-    # whole-row distinct removes them with a hash aggregate (no sort of the message text).
-    return msgs.distinct().withColumn("route", route)
+    return (msgs.distinct() if distinct else msgs).withColumn("route", route)
 
 
 def _wire_ddl(fields: dict[str, str]) -> str:
@@ -162,7 +167,9 @@ def rejected_messages(routed: DataFrame) -> DataFrame:
             *MESSAGE_ID, "key", "value", "timestamp", F.lit("validate").alias("stage"), "reason")
         part = bad_decode.unionByName(bad_valid)
         out = part if out is None else out.unionByName(part)
-    return out
+    # Rejects are few; removing redelivered copies here costs little even when the
+    # routed messages were not de-duplicated.
+    return out.distinct()
 
 
 def accepted_events(routed: DataFrame, kind: str) -> DataFrame:

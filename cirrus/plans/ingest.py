@@ -18,8 +18,8 @@ def _lists(spark, tables_dir):
     return read_table(spark, tables_dir, "city_lists")
 
 
-def _routed(spark, tables_dir):
-    return ingest.route_messages(read_table(spark, tables_dir, "weather_messages"))
+def _routed(spark, tables_dir, distinct: bool = True):
+    return ingest.route_messages(read_table(spark, tables_dir, "weather_messages"), distinct)
 
 
 # Location lists and geocoding
@@ -158,8 +158,8 @@ def upsert_observations(spark: SparkSession, tables_dir: str, out_dir: str | Non
     Returns the table read back (without the partition column).
     """
     out_dir = out_dir or run_folder(spark, "observations")
-    table = ingest.upsert_observations(ingest.accepted_events(_routed(spark, tables_dir),
-                                                              "observation"))
+    table = ingest.upsert_observations(
+        ingest.accepted_events(_routed(spark, tables_dir, distinct=False), "observation"))
     write_partitioned(table, out_dir, "observations")
     return read_partitioned(spark, out_dir, "observations")
 
@@ -167,14 +167,15 @@ def upsert_observations(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def upsert_forecasts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the forecast table from the message log and write it by fetch date; return it read back."""
     out_dir = out_dir or run_folder(spark, "forecasts")
-    table = ingest.upsert_forecasts(ingest.accepted_events(_routed(spark, tables_dir), "forecast"))
+    table = ingest.upsert_forecasts(
+        ingest.accepted_events(_routed(spark, tables_dir, distinct=False), "forecast"))
     write_partitioned(table, out_dir, "forecasts")
     return read_partitioned(spark, out_dir, "forecasts")
 
 
 def run_merge_observation_changes(spark, tables_dir):
     stored = read_table(spark, tables_dir, "current_weather")
-    accepted = ingest.accepted_events(_routed(spark, tables_dir), "observation")
+    accepted = ingest.accepted_events(_routed(spark, tables_dir, distinct=False), "observation")
     return ingest.merge_observation_changes(stored, accepted)
 
 
