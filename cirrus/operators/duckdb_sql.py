@@ -15,10 +15,6 @@ from cirrus.functions.timeutil import DEFAULT_AS_OF, to_datetime
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
-
-
 def duckdb_sql(name: str, as_of=DEFAULT_AS_OF) -> str:
     """The statement for analysis ``name`` at ``as_of``.
 

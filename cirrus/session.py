@@ -36,20 +36,3 @@ def ensure_utc(spark: SparkSession) -> None:
     """Pin the session zone to UTC; wall-clock digits are stored as UTC."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder the cluster names.
-
-    Jobs that cut lineage or keep streaming progress write under this folder,
-    which must be visible to every executor.  It is read from the session
-    (``spark.checkpoint.dir``) or from the context; a missing setting is an
-    error rather than a silent fallback to a machine-local folder.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")

@@ -90,10 +90,6 @@ def read_observations_since(spark: SparkSession, tables_dir: str, since) -> Data
     return observations(spark, tables_dir).filter(at_or_after("recorded_at", to_datetime(since)))
 
 
-def location_cols() -> list:
-    return [F.col("city"), F.col("state")]
-
-
 # Layout of the tables this library writes: one folder per reading date, files sorted by
 # location and time inside each date, so a lookback prunes whole folders and a location
 # filter skips row groups by their min/max statistics.

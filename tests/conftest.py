@@ -40,17 +40,6 @@ def sf001():
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
-    return con
-
-
 def _norm(v):
     if isinstance(v, list):
         return tuple(v)

@@ -214,3 +214,27 @@ def test_state_matched_geocoding_and_strict_responses(spark):
     lenient = {r.city: r.reason for r in events.parse_responses(df).collect()}
     strict = {r.city: r.reason for r in events.parse_responses(df, strict=True).collect()}
     assert lenient == {"Ok": None, "Gap": None} and strict == {"Ok": None, "Gap": "missing"}
+
+
+def test_label_and_message_helpers_and_csv_skip(spark, tmp_path):
+    from cirrus.functions.dictionaries import describe_change, label_conditions
+    from cirrus.plans import ingest as jobs
+    from cirrus.sources.sinks import export_csv
+
+    df = spark.createDataFrame([(0, 3), (99, 99), (7, 8)],
+                               "current_weather_code int, forecast_weather_code int")
+    labelled = label_conditions(label_conditions(df, "current_weather_code", "current_summary"),
+                                "forecast_weather_code", "forecast_summary")
+    rows = describe_change(labelled).orderBy("current_weather_code").collect()
+    assert [r.message for r in rows] == ["Expect weather to change - Clear to Overcast",
+                                         "Expect weather to change - Unknown to Unknown",
+                                         "Expect conditions to continue"]
+    assert export_csv(df.limit(0), str(tmp_path / "empty")) is False
+    assert not (tmp_path / "empty").exists()
+    assert export_csv(df, str(tmp_path / "full")) is True
+    lines = spark.read.option("header", "true").csv(str(tmp_path / "full")).collect()
+    assert len(lines) == 3
+    docs = [(1, dt.datetime(2024, 1, 1), '{"cities": [')]
+    lists = spark.createDataFrame(docs, CITY_LIST_DDL)
+    assert documents.city_list_errors(lists).count() == 1
+    assert callable(jobs.run_city_list_errors)
