@@ -21,8 +21,15 @@ def reading_sort_key() -> list[Column]:
     return [F.col("recorded_at"), F.col("event_id"), F.col("temperature_f")]
 
 
-def hour_chunk(col: str = "recorded_at") -> Column:
-    return F.date_trunc("hour", F.col(col))
+# Time unit of the chunks that sequence operators partition a location's readings into.
+# An hour keeps every chunk small at the documented reading rates; a finer unit ("minute")
+# suits locations whose readings arrive far more densely.
+DEFAULT_CHUNK = "hour"
+
+
+def time_chunk(unit: str = DEFAULT_CHUNK, col: str = "recorded_at") -> Column:
+    """The chunk of a reading: its time truncated to ``unit``."""
+    return F.date_trunc(unit, F.col(col))
 
 
 def lookback(df: DataFrame, as_of, *, hours: float = 0, days: float = 0,

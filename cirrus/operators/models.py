@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from cirrus.functions.sequences import with_neighbors
 from cirrus.functions.timeutil import at_or_after, months_before, since, to_datetime
-from cirrus.operators.common import LOC, hour_chunk, lookback, reading_order, reading_sort_key
+from cirrus.operators.common import (DEFAULT_CHUNK, LOC, lookback, reading_order,
+                                     reading_sort_key, time_chunk)
 
 MEASURE_FEATURES = ["temperature_f", "humidity", "pressure_hpa", "wind_speed_mph",
                     "precipitation_inch"]
@@ -114,7 +115,7 @@ def climate_clusters(obs: DataFrame, as_of, months: int = 6, k: int = 4,
 
 
 def next_reading_temperature_model(obs: DataFrame, as_of, days: float = 30,
-                                   test_days: float = 7) -> DataFrame:
+                                   test_days: float = 7, chunk: str = DEFAULT_CHUNK) -> DataFrame:
     """Linear model of a reading's temperature from the location's previous reading.
 
     Features: previous temperature, previous humidity, hours since the
@@ -122,7 +123,7 @@ def next_reading_temperature_model(obs: DataFrame, as_of, days: float = 30,
     ``test_days`` are held out; the result compares the model's held-out
     RMSE and MAE with the persistence forecast (next = previous).
     """
-    rows = with_neighbors(lookback(obs, as_of, days=days), LOC, reading_order(), hour_chunk(),
+    rows = with_neighbors(lookback(obs, as_of, days=days), LOC, reading_order(), time_chunk(chunk),
                           ["temperature_f", "humidity", "recorded_at"], nxt=False,
                           sort_key=reading_sort_key())
     gap = (F.unix_micros("recorded_at") - F.unix_micros("prev_row.recorded_at")) / F.lit(3.6e9)

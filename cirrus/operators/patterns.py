@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from cirrus.functions.numeric import exact_mean, mean_double, percent, r2
 from cirrus.functions.sequences import with_neighbors, with_position
-from cirrus.operators.common import (LOC, reading_order, reading_sort_key, hour_chunk,
-                                     lookback)
+from cirrus.operators.common import (DEFAULT_CHUNK, LOC, lookback, reading_order,
+                                     reading_sort_key, time_chunk)
 
 
 def condition_distribution(obs: DataFrame, as_of, days: float = 30) -> DataFrame:
@@ -26,9 +26,9 @@ def condition_distribution(obs: DataFrame, as_of, days: float = 30) -> DataFrame
 
 
 def condition_transitions(obs: DataFrame, as_of, days: float = 30,
-                          min_count: int = 2) -> DataFrame:
+                          min_count: int = 2, chunk: str = DEFAULT_CHUNK) -> DataFrame:
     """Counts of consecutive condition pairs per location, with the earlier reading's mean temperature."""
-    rows = with_neighbors(lookback(obs, as_of, days=days), LOC, reading_order(), hour_chunk(),
+    rows = with_neighbors(lookback(obs, as_of, days=days), LOC, reading_order(), time_chunk(chunk),
                           ["summary"], prev=False, sort_key=reading_sort_key())
     return (rows.filter(F.col("next_row").isNotNull())
                 .groupBy(*LOC, F.col("summary").alias("current_weather"),
@@ -83,7 +83,8 @@ def extreme_events(obs: DataFrame, as_of, days: float = 30) -> DataFrame:
                     "precipitation_inch", "summary", "event_type"))
 
 
-def condition_streaks(obs: DataFrame, as_of, days: float = 30) -> DataFrame:
+def condition_streaks(obs: DataFrame, as_of, days: float = 30,
+                      chunk: str = DEFAULT_CHUNK) -> DataFrame:
     """Longest run of consecutive readings with the same condition, per location and condition.
 
     Gaps and islands on positions: ``p`` is a reading's position among its
@@ -92,12 +93,12 @@ def condition_streaks(obs: DataFrame, as_of, days: float = 30) -> DataFrame:
     positions come from chunked row numbers plus per-chunk count offsets, so
     no task holds a whole location.  The earliest run wins ties.
     """
-    rows = lookback(obs, as_of, days=days).withColumn("_hour", hour_chunk())
+    rows = lookback(obs, as_of, days=days).withColumn("_piece", time_chunk(chunk))
     order = reading_order()
     # One chunk column for both positions, so the second window reuses the first one's
-    # partitioning (location and hour) instead of shuffling again.
-    with_p = with_position(rows, LOC, order, "_hour", "_p")
-    with_q = with_position(with_p, [*LOC, "summary"], order, "_hour", "_q")
+    # partitioning (location and chunk) instead of shuffling again.
+    with_p = with_position(rows, LOC, order, "_piece", "_p")
+    with_q = with_position(with_p, [*LOC, "summary"], order, "_piece", "_q")
     runs = (with_q.groupBy(*LOC, "summary", (F.col("_p") - F.col("_q")).alias("_island"))
                   .agg(F.count(F.lit(1)).alias("_len"), F.min("_p").alias("_first"),
                        F.min("recorded_at").alias("_start_at"),
@@ -153,7 +154,8 @@ def _stationary(pdf: pd.DataFrame) -> pd.DataFrame:
                          "observed_transitions": [int(out_deg[idx[s]]) for s in labels]})
 
 
-def condition_steady_state(obs: DataFrame, as_of, days: float = 30) -> DataFrame:
+def condition_steady_state(obs: DataFrame, as_of, days: float = 30,
+                           chunk: str = DEFAULT_CHUNK) -> DataFrame:
     """Long-run share of each condition per location from its transition chain.
 
     Transition counts are aggregated in Spark (one row per location and
@@ -162,7 +164,7 @@ def condition_steady_state(obs: DataFrame, as_of, days: float = 30) -> DataFrame
     with numpy inside ``applyInPandas``.  A condition never left is treated
     as absorbing.
     """
-    rows = with_neighbors(lookback(obs, as_of, days=days), LOC, reading_order(), hour_chunk(),
+    rows = with_neighbors(lookback(obs, as_of, days=days), LOC, reading_order(), time_chunk(chunk),
                           ["summary"], prev=False, sort_key=reading_sort_key())
     counts = (rows.filter(F.col("next_row").isNotNull())
                   .groupBy(*LOC, F.col("summary").alias("from_summary"),

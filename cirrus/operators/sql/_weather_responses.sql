@@ -6,8 +6,20 @@ resp_checked AS (
     coalesce(json_type(js) = 'OBJECT', false)
     AND coalesce(json_type(js, '$.current') IN ('OBJECT', 'NULL'), true)
     AND coalesce(json_type(js, '$.hourly') IN ('OBJECT', 'NULL'), true)
-    AND (coalesce(json_type(js, '$.current.time') IN ('VARCHAR', 'NULL'), true)) AND (coalesce(json_type(js, '$.current.temperature_2m') IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR json_type(js, '$.current.temperature_2m') = 'NULL', true)) AND (coalesce((json_type(js, '$.current.relative_humidity_2m') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(js, '$.current.relative_humidity_2m')::VARCHAR AS HUGEINT) BETWEEN -2147483648 AND 2147483647) OR json_type(js, '$.current.relative_humidity_2m') = 'NULL', true)) AND (coalesce(json_type(js, '$.current.surface_pressure') IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR json_type(js, '$.current.surface_pressure') = 'NULL', true)) AND (coalesce(json_type(js, '$.current.wind_speed_10m') IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR json_type(js, '$.current.wind_speed_10m') = 'NULL', true)) AND (coalesce(json_type(js, '$.current.precipitation') IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR json_type(js, '$.current.precipitation') = 'NULL', true)) AND (coalesce((json_type(js, '$.current.weather_code') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(js, '$.current.weather_code')::VARCHAR AS HUGEINT) BETWEEN -2147483648 AND 2147483647) OR json_type(js, '$.current.weather_code') = 'NULL', true))
-    AND (coalesce(json_type(js, '$.hourly.time') = 'NULL', true) OR (json_type(js, '$.hourly.time') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(js, '$.hourly.time[*]'), lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true))) AND (coalesce(json_type(js, '$.hourly.temperature_2m') = 'NULL', true) OR (json_type(js, '$.hourly.temperature_2m') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(js, '$.hourly.temperature_2m[*]'), lambda x: json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))), true))) AND (coalesce(json_type(js, '$.hourly.relative_humidity_2m') = 'NULL', true) OR (json_type(js, '$.hourly.relative_humidity_2m') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(js, '$.hourly.relative_humidity_2m[*]'), lambda x: (json_type(x) = 'NULL' OR (json_type(x) IN ('BIGINT', 'UBIGINT') AND TRY_CAST(x::VARCHAR AS HUGEINT) BETWEEN -2147483648 AND 2147483647)))), true))) AND (coalesce(json_type(js, '$.hourly.surface_pressure') = 'NULL', true) OR (json_type(js, '$.hourly.surface_pressure') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(js, '$.hourly.surface_pressure[*]'), lambda x: json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))), true))) AND (coalesce(json_type(js, '$.hourly.wind_speed_10m') = 'NULL', true) OR (json_type(js, '$.hourly.wind_speed_10m') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(js, '$.hourly.wind_speed_10m[*]'), lambda x: json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))), true))) AND (coalesce(json_type(js, '$.hourly.precipitation') = 'NULL', true) OR (json_type(js, '$.hourly.precipitation') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(js, '$.hourly.precipitation[*]'), lambda x: json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))), true))) AND (coalesce(json_type(js, '$.hourly.weather_code') = 'NULL', true) OR (json_type(js, '$.hourly.weather_code') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(js, '$.hourly.weather_code[*]'), lambda x: (json_type(x) = 'NULL' OR (json_type(x) IN ('BIGINT', 'UBIGINT') AND TRY_CAST(x::VARCHAR AS HUGEINT) BETWEEN -2147483648 AND 2147483647)))), true))) AS decoded
+    AND (coalesce(json_type(js, '$.current.time') IN ('VARCHAR', 'NULL'), true))
+    AND (coalesce(json_type(js, '$.current.temperature_2m') IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR json_type(js, '$.current.temperature_2m') = 'NULL', true))
+    AND (coalesce((json_type(js, '$.current.relative_humidity_2m') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(js, '$.current.relative_humidity_2m')::VARCHAR AS HUGEINT) BETWEEN -2147483648 AND 2147483647) OR json_type(js, '$.current.relative_humidity_2m') = 'NULL', true))
+    AND (coalesce(json_type(js, '$.current.surface_pressure') IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR json_type(js, '$.current.surface_pressure') = 'NULL', true))
+    AND (coalesce(json_type(js, '$.current.wind_speed_10m') IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR json_type(js, '$.current.wind_speed_10m') = 'NULL', true))
+    AND (coalesce(json_type(js, '$.current.precipitation') IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR json_type(js, '$.current.precipitation') = 'NULL', true))
+    AND (coalesce((json_type(js, '$.current.weather_code') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(js, '$.current.weather_code')::VARCHAR AS HUGEINT) BETWEEN -2147483648 AND 2147483647) OR json_type(js, '$.current.weather_code') = 'NULL', true))
+    AND (coalesce(json_type(js, '$.hourly.time') = 'NULL', true) OR (json_type(js, '$.hourly.time') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(js, '$.hourly.time[*]'), lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true)))
+    AND (coalesce(json_type(js, '$.hourly.temperature_2m') = 'NULL', true) OR (json_type(js, '$.hourly.temperature_2m') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(js, '$.hourly.temperature_2m[*]'), lambda x: json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))), true)))
+    AND (coalesce(json_type(js, '$.hourly.relative_humidity_2m') = 'NULL', true) OR (json_type(js, '$.hourly.relative_humidity_2m') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(js, '$.hourly.relative_humidity_2m[*]'), lambda x: (json_type(x) = 'NULL' OR (json_type(x) IN ('BIGINT', 'UBIGINT') AND TRY_CAST(x::VARCHAR AS HUGEINT) BETWEEN -2147483648 AND 2147483647)))), true)))
+    AND (coalesce(json_type(js, '$.hourly.surface_pressure') = 'NULL', true) OR (json_type(js, '$.hourly.surface_pressure') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(js, '$.hourly.surface_pressure[*]'), lambda x: json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))), true)))
+    AND (coalesce(json_type(js, '$.hourly.wind_speed_10m') = 'NULL', true) OR (json_type(js, '$.hourly.wind_speed_10m') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(js, '$.hourly.wind_speed_10m[*]'), lambda x: json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))), true)))
+    AND (coalesce(json_type(js, '$.hourly.precipitation') = 'NULL', true) OR (json_type(js, '$.hourly.precipitation') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(js, '$.hourly.precipitation[*]'), lambda x: json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))), true)))
+    AND (coalesce(json_type(js, '$.hourly.weather_code') = 'NULL', true) OR (json_type(js, '$.hourly.weather_code') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(js, '$.hourly.weather_code[*]'), lambda x: (json_type(x) = 'NULL' OR (json_type(x) IN ('BIGINT', 'UBIGINT') AND TRY_CAST(x::VARCHAR AS HUGEINT) BETWEEN -2147483648 AND 2147483647)))), true))) AS decoded
   FROM resp_json),
 resp_parsed AS (
   SELECT *, CASE WHEN status <> 200 THEN 'status' WHEN NOT decoded THEN 'decode'
