@@ -238,3 +238,27 @@ def test_label_and_message_helpers_and_csv_skip(spark, tmp_path):
     lists = spark.createDataFrame(docs, CITY_LIST_DDL)
     assert documents.city_list_errors(lists).count() == 1
     assert callable(jobs.run_city_list_errors)
+
+
+def test_merge_into_stored_table(spark):
+    stored = spark.createDataFrame([
+        ("e1", "Ok", "AZ", Decimal("10.00"), 50, Decimal("1000.00"), Decimal("1.00"), Decimal("0.000"),
+         0, "Clear", dt.datetime(2025, 6, 1, 0, 0), dt.datetime(2025, 6, 1, 1, 0)),
+        ("e1", "Ok", "AZ", Decimal("11.00"), 51, Decimal("1000.00"), Decimal("1.00"), Decimal("0.000"),
+         0, "Clear", dt.datetime(2025, 6, 1, 0, 0), dt.datetime(2025, 6, 1, 2, 0)),
+        ("e2", "Two", "TX", Decimal("20.00"), 60, Decimal("1000.00"), Decimal("1.00"), Decimal("0.000"),
+         3, "Overcast", dt.datetime(2025, 6, 1, 0, 0), None),
+    ], "event_id string, city string, state string, temperature_f decimal(5,2), humidity int, "
+       "pressure_hpa decimal(7,2), wind_speed_mph decimal(6,2), precipitation_inch decimal(6,3), "
+       "weather_code int, summary string, recorded_at timestamp, created_at timestamp")
+    msgs = spark.createDataFrame([
+        _msg(1, _obs_value(event_id="e2", city="TWO", temperature_f=21.0)),
+        _msg(2, _obs_value(event_id="e3", city="New", temperature_f=30.0)),
+    ], MESSAGE_DDL)
+    accepted = ingest.accepted_events(ingest.route_messages(msgs), "observation")
+    got = {r.event_id: r for r in ingest.merge_observation_changes(stored, accepted).collect()}
+    assert set(got) == {"e1", "e2", "e3"}
+    assert got["e1"].temperature_f == Decimal("11.00")
+    assert got["e1"].created_at == dt.datetime(2025, 6, 1, 1, 0)
+    assert got["e2"].city == "Two" and got["e2"].temperature_f == Decimal("21.00")
+    assert got["e3"].city == "New" and got["e3"].created_at == dt.datetime(2025, 6, 30, 0, 0, 2)
