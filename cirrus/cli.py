@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from cirrus.operators.ordering import in_report_order
 from cirrus.plans import analytics, ingest, reports
 from cirrus.streaming import views
 
@@ -53,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
-        result.show(args.show, truncate=False)
+        in_report_order(args.job, result).show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

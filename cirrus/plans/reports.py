@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cirrus.functions.timeutil import DEFAULT_AS_OF
 from cirrus.operators import forecasts, geography, patterns, reports, series, trends
+from cirrus.operators.ordering import in_report_order
 from cirrus.sources.sinks import (csv_text, read_csv_text, read_json, run_folder, write_csv,
                                   write_json)
 from cirrus.sources.tables import forecasts as read_forecasts
@@ -60,7 +61,7 @@ def export_trends_csv(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     out_dir = out_dir or run_folder(spark, "hourly_trends_csv")
     hourly = trends.hourly_trends(read_observations(spark, tables_dir), as_of, 24,
                                   decimal_mean=True)
-    write_csv(trends_csv_rows(hourly), out_dir)
+    write_csv(trends_csv_rows(in_report_order("hourly_trends", hourly)), out_dir)
     return read_csv_text(spark, out_dir, TRENDS_HEADER)
 
 
@@ -78,11 +79,11 @@ def export_results_csv(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     """Write the regional summary as CSV (skipped when empty); return the data lines read back."""
     out_dir = out_dir or run_folder(spark, "regional_summary_csv")
     result = geography.regional_summary(read_observations(spark, tables_dir), as_of, 24)
-    text = csv_text(result, {c: 2 for c in ("avg_temp", "max_temp", "min_temp", "avg_humidity",
-                                             "avg_wind_speed")})
     if result.isEmpty():
         return spark.createDataFrame([], ", ".join(f"`{c}` STRING" for c in result.columns))
-    write_csv(text, out_dir)
+    write_csv(csv_text(in_report_order("regional_summary", result),
+                       {c: 2 for c in ("avg_temp", "max_temp", "min_temp", "avg_humidity",
+                                       "avg_wind_speed")}), out_dir)
     return read_csv_text(spark, out_dir, result.columns)
 
 
@@ -117,12 +118,13 @@ def export_analytics_datasets(spark: SparkSession, tables_dir: str, as_of=DEFAUL
     results = []
     for name, build in datasets.items():
         try:
-            rows = _write_counted(build(), name,
+            rows = _write_counted(in_report_order(name, build()), name,
                                   lambda d, n=name: write_json(d, f"{out_dir}/{n}"))
             if name == "hourly_trends":
                 hourly = trends.hourly_trends(obs, as_of, 24, null_deviation_as_zero=True,
                                               decimal_mean=True)
-                write_csv(trends_csv_rows(hourly), f"{out_dir}/hourly_trends_csv")
+                write_csv(trends_csv_rows(in_report_order("hourly_trends", hourly)),
+                          f"{out_dir}/hourly_trends_csv")
             results.append((name, rows, "ok"))
         except Exception:
             results.append((name, 0, "failed"))
@@ -147,6 +149,7 @@ def csv_report_export(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
         if df.isEmpty():
             results.append((name, 0, False))
             continue
-        rows = _write_counted(df, name, lambda d, n=name: write_csv(d, f"{out_dir}/{n}"))
+        rows = _write_counted(in_report_order(name, df), name,
+                              lambda d, n=name: write_csv(d, f"{out_dir}/{n}"))
         results.append((name, rows, rows > 0))
     return spark.createDataFrame(results, "dataset STRING, rows BIGINT, written BOOLEAN")

@@ -34,3 +34,20 @@ def test_export_jobs_report_counts(spark, sf001):
     assert summary["hourly_trends"][0] == jobs.run_hourly_trends(spark, sf001).count()
     csvs = {r.dataset: r for r in reports.csv_report_export(spark, sf001).collect()}
     assert csvs["weather_patterns"].rows == jobs.run_condition_distribution(spark, sf001).count()
+
+
+def test_csv_files_follow_report_order(spark, tmp_path):
+    import csv
+    import glob
+    import os
+
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    out = str(tmp_path / "trends")
+    reports.export_trends_csv(spark, sf, out_dir=out)
+    files = glob.glob(f"{out}/*.csv")
+    assert len(files) == 1
+    with open(files[0], encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert lines[0] == "City,State,Timestamp,AvgTemp,MaxTemp,MinTemp,TempVariance,SampleCount"
+    keys = [tuple(next(csv.reader([line]))[:3]) for line in lines[1:]]
+    assert keys == sorted(keys, key=lambda k: (k[0], k[1], [-ord(c) for c in k[2]]))
