@@ -23,7 +23,11 @@ def duckdb_sql(name: str, as_of=DEFAULT_AS_OF) -> str:
     ``sql/_<name>.sql``; ``{query:<name>}`` stands for another statement,
     used as a subquery.
     """
-    text = (SQL_DIR / f"{name}.sql").read_text()
+    return expand((SQL_DIR / f"{name}.sql").read_text(), as_of)
+
+
+def expand(text: str, as_of=DEFAULT_AS_OF) -> str:
+    """Fill the fragment, subquery and ``{as_of}`` placeholders of a statement."""
     for part in SQL_DIR.glob("*.sql"):
         if part.stem.startswith("_"):
             text = text.replace("{" + part.stem[1:] + "}", part.read_text())
