@@ -8,7 +8,6 @@ from cirrus.plans import ingest as jobs
 from tests.conftest import TABLES, data_dir
 
 
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_quarantine_matches_duckdb(spark, scale, tmp_path):
     import duckdb
