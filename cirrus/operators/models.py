@@ -25,24 +25,20 @@ MEASURE_FEATURES = ["temperature_f", "humidity", "pressure_hpa", "wind_speed_mph
                     "precipitation_inch"]
 
 
-def _held_out(df: DataFrame, key: str, test_share: float) -> DataFrame:
-    """Flag a stable hash-chosen share of rows as held out (the same rows on every run)."""
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(10_000)) / F.lit(10_000.0)
-    return df.withColumn("_test", bucket < F.lit(test_share))
-
-
-def condition_classifier(obs: DataFrame, as_of, days: float = 30, test_share: float = 0.2,
+def condition_classifier(obs: DataFrame, as_of, days: float = 30, test_days: float = 7,
                          trees: int = 40, seed: int = 7) -> DataFrame:
     """Random-forest classifier of the condition label from the five measurements.
 
-    Rows with a missing measurement are not used.  Returns per-label
-    held-out support, precision and recall, plus an ``__overall__`` row with
-    the held-out accuracy.
+    Trained on the readings of the lookback before its last ``test_days``
+    days and scored on those last days (a temporal hold-out, as a forecast
+    would be used).  Rows with a missing measurement are not used.  Returns
+    per-label held-out support, precision and recall, plus an
+    ``__overall__`` row with the held-out accuracy.
     """
     rows = lookback(obs, as_of, days=days).dropna(subset=MEASURE_FEATURES)
     rows = rows.select("event_id", "summary",
-                       *[F.col(c).cast("double").alias(c) for c in MEASURE_FEATURES])
-    rows = _held_out(rows, "event_id", test_share)
+                       *[F.col(c).cast("double").alias(c) for c in MEASURE_FEATURES],
+                       at_or_after("recorded_at", since(as_of, days=test_days)).alias("_test"))
     pipe = Pipeline(stages=[
         StringIndexer(inputCol="summary", outputCol="label", handleInvalid="keep"),
         VectorAssembler(inputCols=MEASURE_FEATURES, outputCol="features"),
