@@ -22,12 +22,31 @@ def reading_sort_key() -> list[Column]:
 
 
 # Time unit of the chunks that sequence operators partition a location's readings into.
-# An hour keeps every chunk small at the documented reading rates; a finer unit ("minute")
-# suits locations whose readings arrive far more densely.
-DEFAULT_CHUNK = "hour"
-
-
-def time_chunk(unit: str = DEFAULT_CHUNK, col: str = "recorded_at") -> Column:
+# "auto" measures the densest location-hour and picks hour, minute or second so that no
+# chunk is expected to exceed MAX_CHUNK_ROWS readings; a fixed unit skips the measurement.
+DEFAULT_CHUNK = "auto"
+MAX_CHUNK_ROWS = 200_000
+
+
+def chunk_unit(rows: DataFrame, unit: str = DEFAULT_CHUNK, col: str = "recorded_at") -> str:
+    """The chunk unit to use for ``rows``: ``unit`` itself unless it is ``auto``.
+
+    The measurement is a partially aggregated count per location-hour and a
+    maximum over those counts; only that one number reaches the driver.
+    """
+    if unit != "auto":
+        return unit
+    densest = (rows.groupBy(*LOC, F.date_trunc("hour", F.col(col)).alias("_h"))
+                   .agg(F.count(F.lit(1)).alias("_n"))
+                   .agg(F.max("_n")).first()[0]) or 0
+    if densest <= MAX_CHUNK_ROWS:
+        return "hour"
+    if densest <= MAX_CHUNK_ROWS * 60:
+        return "minute"
+    return "second"
+
+
+def time_chunk(unit: str = "hour", col: str = "recorded_at") -> Column:
     """The chunk of a reading: its time truncated to ``unit``."""
     return F.date_trunc(unit, F.col(col))
 

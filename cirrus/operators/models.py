@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cirrus.functions.sequences import with_neighbors
 from cirrus.functions.timeutil import at_or_after, months_before, since, to_datetime
-from cirrus.operators.common import (DEFAULT_CHUNK, LOC, lookback, reading_order,
+from cirrus.operators.common import (DEFAULT_CHUNK, LOC, chunk_unit, lookback, reading_order,
                                      reading_sort_key, time_chunk)
 
 MEASURE_FEATURES = ["temperature_f", "humidity", "pressure_hpa", "wind_speed_mph",
@@ -119,7 +119,9 @@ def next_reading_temperature_model(obs: DataFrame, as_of, days: float = 30,
     ``test_days`` are held out; the result compares the model's held-out
     RMSE and MAE with the persistence forecast (next = previous).
     """
-    rows = with_neighbors(lookback(obs, as_of, days=days), LOC, reading_order(), time_chunk(chunk),
+    picked = lookback(obs, as_of, days=days)
+    unit = chunk_unit(picked, chunk)
+    rows = with_neighbors(picked, LOC, reading_order(), time_chunk(unit),
                           ["temperature_f", "humidity", "recorded_at"], nxt=False,
                           sort_key=reading_sort_key())
     gap = (F.unix_micros("recorded_at") - F.unix_micros("prev_row.recorded_at")) / F.lit(3.6e9)

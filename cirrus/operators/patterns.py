@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cirrus.functions.numeric import exact_mean, mean_double, percent, r2
 from cirrus.functions.sequences import with_neighbors, with_position
-from cirrus.operators.common import (DEFAULT_CHUNK, LOC, lookback, reading_order,
+from cirrus.operators.common import (DEFAULT_CHUNK, LOC, chunk_unit, lookback, reading_order,
                                      reading_sort_key, time_chunk)
 
 
@@ -28,7 +28,9 @@ def condition_distribution(obs: DataFrame, as_of, days: float = 30) -> DataFrame
 def condition_transitions(obs: DataFrame, as_of, days: float = 30,
                           min_count: int = 2, chunk: str = DEFAULT_CHUNK) -> DataFrame:
     """Counts of consecutive condition pairs per location, with the earlier reading's mean temperature."""
-    rows = with_neighbors(lookback(obs, as_of, days=days), LOC, reading_order(), time_chunk(chunk),
+    picked = lookback(obs, as_of, days=days)
+    unit = chunk_unit(picked, chunk)
+    rows = with_neighbors(picked, LOC, reading_order(), time_chunk(unit),
                           ["summary"], prev=False, sort_key=reading_sort_key())
     return (rows.filter(F.col("next_row").isNotNull())
                 .groupBy(*LOC, F.col("summary").alias("current_weather"),
@@ -93,7 +95,8 @@ def condition_streaks(obs: DataFrame, as_of, days: float = 30,
     positions come from chunked row numbers plus per-chunk count offsets, so
     no task holds a whole location.  The earliest run wins ties.
     """
-    rows = lookback(obs, as_of, days=days).withColumn("_piece", time_chunk(chunk))
+    picked = lookback(obs, as_of, days=days)
+    rows = picked.withColumn("_piece", time_chunk(chunk_unit(picked, chunk)))
     order = reading_order()
     # One chunk column for both positions, so the second window reuses the first one's
     # partitioning (location and chunk) instead of shuffling again.
@@ -164,7 +167,9 @@ def condition_steady_state(obs: DataFrame, as_of, days: float = 30,
     with numpy inside ``applyInPandas``.  A condition never left is treated
     as absorbing.
     """
-    rows = with_neighbors(lookback(obs, as_of, days=days), LOC, reading_order(), time_chunk(chunk),
+    picked = lookback(obs, as_of, days=days)
+    unit = chunk_unit(picked, chunk)
+    rows = with_neighbors(picked, LOC, reading_order(), time_chunk(unit),
                           ["summary"], prev=False, sort_key=reading_sort_key())
     counts = (rows.filter(F.col("next_row").isNotNull())
                   .groupBy(*LOC, F.col("summary").alias("from_summary"),

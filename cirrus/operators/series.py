@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cirrus.functions.numeric import exact_mean, r2
 from cirrus.functions.sequences import with_neighbors
 from cirrus.functions.timeutil import hours_between, since, to_datetime, ts_lit
-from cirrus.operators.common import (DEFAULT_CHUNK, LOC, lookback, reading_order,
+from cirrus.operators.common import (DEFAULT_CHUNK, LOC, chunk_unit, lookback, reading_order,
                                      reading_sort_key, time_chunk)
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -24,7 +24,9 @@ def temperature_change_rates(obs: DataFrame, as_of, hours: float = 48, min_rate:
 
     The comparison is exact: ``|Δt| * 3.6e9 > min_rate * gap_µs`` in decimals.
     """
-    rows = with_neighbors(lookback(obs, as_of, hours=hours), LOC, reading_order(), time_chunk(chunk),
+    picked = lookback(obs, as_of, hours=hours)
+    unit = chunk_unit(picked, chunk)
+    rows = with_neighbors(picked, LOC, reading_order(), time_chunk(unit),
                           ["temperature_f", "recorded_at"], nxt=False,
                           sort_key=reading_sort_key())
     delta = F.col("temperature_f") - F.col("prev_row.temperature_f")
