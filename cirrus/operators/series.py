@@ -51,11 +51,12 @@ def location_series(obs: DataFrame, as_of, city: str, state: str, days: float =
             .orderBy("recorded_at"))
 
 
-def reading_gaps(obs: DataFrame, as_of, days: float = 30, min_gap_hours: float = 2) -> DataFrame:
+def reading_gaps(obs: DataFrame, as_of, days: float = 30, min_gap_hours: float = 2,
+                 chunk: str = DEFAULT_CHUNK) -> DataFrame:
     """Gaps longer than ``min_gap_hours`` between a location's consecutive distinct reading times."""
     times = lookback(obs, as_of, days=days).select(*LOC, "recorded_at").distinct()
-    rows = with_neighbors(times, LOC, [F.col("recorded_at")], F.date_trunc("day", "recorded_at"),
-                          ["recorded_at"], prev=False)
+    rows = with_neighbors(times, LOC, [F.col("recorded_at")],
+                          time_chunk(chunk_unit(times, chunk)), ["recorded_at"], prev=False)
     gap_us = F.unix_micros("next_row.recorded_at") - F.unix_micros("recorded_at")
     return (rows.filter(F.col("next_row").isNotNull()
                         & (gap_us > F.lit(int(min_gap_hours * MICROS_PER_HOUR))))
