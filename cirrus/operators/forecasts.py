@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrus.functions.numeric import r2
+from cirrus.functions.numeric import exact_mean, r2
 from cirrus.operators.common import LOC, lookback
 
 HOUR = "_hour"
@@ -227,3 +227,44 @@ def forecast_bias_correction(fc: DataFrame, obs: DataFrame, as_of, days: float =
     return (agg.filter((F.col("pairs") >= min_pairs) & (F.col("_xs") >= 2))
                .select(*LOC, "pairs", intercept.alias("intercept"), slope.alias("slope"),
                        F.sqrt(ssr / nd).alias("rmse")))
+
+
+def forecast_skill(fc: DataFrame, obs: DataFrame, as_of, days: float = 7) -> DataFrame:
+    """Forecast error against a persistence forecast ("the next hour stays as now"), per location.
+
+    A forecast shares its event id with the observation of the same poll,
+    read at the forecast's current time; that observation's temperature (the
+    mean when the stored copy holds several such rows) is the persistence
+    forecast.  Both are scored against
+    every observation of the forecast hour with a temperature, as the
+    accuracy analyses do.  ``skill`` is ``1 - forecast_mae / persistence_mae``
+    (positive when the forecast beats persistence; NULL when persistence is
+    exact).  Sides are collapsed to distinct values with counts before the
+    hour join, and the observation scan for the persistence values is bounded
+    below by the earliest selected current time.
+    """
+    f_sel = _selected_forecasts(fc, as_of, days)
+    earliest_now = f_sel.select(F.min("current_time")).scalar()
+    current = (obs.filter(F.col("recorded_at") >= earliest_now)
+                  .groupBy("event_id", F.col("recorded_at").alias("current_time"))
+                  .agg(exact_mean("temperature_f").cast("decimal(10,4)").alias("_persist")))
+    f = (f_sel.join(current, ["event_id", "current_time"], "inner")
+              .filter(F.col("_persist").isNotNull())
+              .groupBy(*LOC, HOUR, F.col("temperature_f").alias("forecast_temp"), "_persist")
+              .agg(F.count(F.lit(1)).alias("_fw")))
+    o = (_candidate_observations(obs, f_sel).filter(F.col("temperature_f").isNotNull())
+         .groupBy(*LOC, HOUR, F.col("temperature_f").alias("actual_temp"))
+         .agg(F.count(F.lit(1)).alias("_ow")))
+    pairs = f.join(o, [*LOC, HOUR], "inner").withColumn("weight", F.col("_fw") * F.col("_ow"))
+    w = F.col("weight").cast("decimal(18,0)")
+    n = F.sum("weight").cast("decimal(18,0)")
+    fc_err = F.abs(F.col("forecast_temp") - F.col("actual_temp"))
+    ps_err = F.abs(F.col("_persist") - F.col("actual_temp"))
+    agg = pairs.groupBy(*LOC).agg(
+        F.sum("weight").alias("pairs"),
+        F.try_divide(F.sum(fc_err * w).cast("decimal(24,2)"), n).alias("_fmae"),
+        F.try_divide(F.sum(ps_err * w).cast("decimal(26,4)"), n).alias("_pmae"))
+    return agg.select(*LOC, "pairs", F.col("_fmae").cast("double").alias("forecast_mae"),
+                      F.col("_pmae").cast("double").alias("persistence_mae"),
+                      (F.lit(1.0) - F.try_divide(F.col("_fmae").cast("double"),
+                                                 F.col("_pmae").cast("double"))).alias("skill"))

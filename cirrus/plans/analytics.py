@@ -138,6 +138,10 @@ def run_daily_forecast_accuracy(spark, tables_dir, as_of=DEFAULT_AS_OF, days: fl
                                              as_of, days)
 
 
+def run_forecast_skill(spark, tables_dir, as_of=DEFAULT_AS_OF, days: float = 7):
+    return forecasts.forecast_skill(_fc(spark, tables_dir), _obs(spark, tables_dir), as_of, days)
+
+
 def run_forecast_bias_correction(spark, tables_dir, as_of=DEFAULT_AS_OF, days: float = 7):
     return forecasts.forecast_bias_correction(_fc(spark, tables_dir), _obs(spark, tables_dir),
                                               as_of, days)
