@@ -97,7 +97,7 @@ PARTITION_COLUMNS = {"observations": ("reading_date", "recorded_at"),
                      "forecasts": ("fetch_date", "recorded_at")}
 
 
-def write_partitioned(df: DataFrame, path: str, kind: str) -> str:
+def write_partitioned(df: DataFrame, path: str, kind: str, mode: str = "errorifexists") -> str:
     """Write a resolved observation or forecast table in the date-partitioned layout."""
     part, ts = PARTITION_COLUMNS[kind]
     # The rebalance hint groups rows by date for few files per date, while adaptive execution
@@ -107,7 +107,7 @@ def write_partitioned(df: DataFrame, path: str, kind: str) -> str:
     (df.withColumn(part, F.to_date(ts))
        .hint("rebalance", part)
        .sortWithinPartitions(part, "city", "state", ts)
-       .write.mode("errorifexists").partitionBy(part).parquet(path))
+       .write.mode(mode).partitionBy(part).parquet(path))
     return path
 
 
