@@ -17,15 +17,17 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def exact_mean(col: Column | str, integral: bool = False) -> Column:
+def exact_mean(col: Column | str, integral: bool = False, scale: int = 2) -> Column:
     """Exact decimal mean over non-null values; NULL when there are none.
 
-    ``integral`` marks integer columns, which are widened to DECIMAL(10,0)
-    before summing; decimal columns are summed in their own type.
+    Values are widened before summing (to DECIMAL(12, ``scale``), or
+    DECIMAL(10,0) for ``integral`` columns), so the sum has 20 integer digits
+    and cannot overflow for any realistic row count, and the count is a
+    DECIMAL(13,0); the quotient then keeps at least 14 fractional digits.
     """
     c = _c(col)
-    summed = F.sum(c.cast("decimal(10,0)") if integral else c)
-    return F.try_divide(summed, F.count(c).cast("decimal(18,0)"))
+    widened = c.cast("decimal(10,0)") if integral else c.cast(f"decimal(12,{scale})")
+    return F.try_divide(F.sum(widened), F.count(c).cast("decimal(13,0)"))
 
 
 def mean_double(col: Column | str, integral: bool = False) -> Column:

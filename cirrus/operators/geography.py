@@ -61,16 +61,17 @@ def temp_humidity_correlation(obs: DataFrame, as_of, days: float = 30,
     series gives exactly zero variance and a NULL correlation.
     """
     both = F.col("temperature_f").isNotNull() & F.col("humidity").isNotNull()
-    x = F.when(both, F.col("temperature_f"))
-    y = F.when(both, F.col("humidity").cast("decimal(10,0)"))
+    # Operands are widened before summing so the sums keep 20 or more integer digits.
+    x = F.when(both, F.col("temperature_f").cast("decimal(12,2)"))
+    y = F.when(both, F.col("humidity").cast("decimal(12,0)"))
     agg = (lookback(obs, as_of, days=days).groupBy(*LOC)
            .agg(F.count(F.lit(1)).alias("sample_size"),
                 F.count_if(both).alias("_n"),
                 F.sum(x).cast("decimal(24,2)").alias("_sx"),
                 F.sum(y).cast("decimal(24,0)").alias("_sy"),
-                F.sum(x * x).cast("decimal(26,4)").alias("_sxx"),
-                F.sum(y * y).cast("decimal(26,0)").alias("_syy"),
-                F.sum(x * y).cast("decimal(26,2)").alias("_sxy")))
+                F.sum((x * x).cast("decimal(18,4)")).cast("decimal(26,4)").alias("_sxx"),
+                F.sum((y * y).cast("decimal(18,0)")).cast("decimal(26,0)").alias("_syy"),
+                F.sum((x * y).cast("decimal(18,2)")).cast("decimal(26,2)").alias("_sxy")))
     n = F.col("_n").cast("decimal(18,0)")
     cxx = (n * F.col("_sxx") - F.col("_sx") * F.col("_sx")).cast("double")
     cyy = (n * F.col("_syy") - F.col("_sy") * F.col("_sy")).cast("double")
