@@ -39,6 +39,7 @@ def _orders() -> dict[str, list[Column]]:
         "forecast_accuracy": [_c("avg_temp_error_f").asc(), *_loc()],
         "forecast_accuracy_by_hour": [_c("hour_of_day")],
         "forecast_best_worst": [best_first, signed_error, *_loc()],
+        "forecast_skill": [_c("skill").desc_nulls_last(), *_loc()],
         "state_summary": [_c("avg_temp").desc_nulls_last(), _c("state")],
         "temperature_extremes": [_c("category").desc(),
                                  F.when(_c("category") == "Hottest", -_c("temperature_f"))

@@ -51,3 +51,15 @@ def test_csv_files_follow_report_order(spark, tmp_path):
     assert lines[0] == "City,State,Timestamp,AvgTemp,MaxTemp,MinTemp,TempVariance,SampleCount"
     keys = [tuple(next(csv.reader([line]))[:3]) for line in lines[1:]]
     assert keys == sorted(keys, key=lambda k: (k[0], k[1], [-ord(c) for c in k[2]]))
+
+
+def test_export_job_continues_after_a_failed_dataset(spark, sf001, tmp_path):
+    out = tmp_path / "export"
+    (out / "weekly_comparison").mkdir(parents=True)
+    (out / "weekly_comparison" / "taken.txt").write_text("an existing folder blocks this write")
+    summary = {r.dataset: (r.rows, r.status)
+               for r in reports.export_analytics_datasets(spark, sf001, out_dir=str(out)).collect()}
+    assert summary["weekly_comparison"] == (0, "failed")
+    assert all(status == "ok" for name, (_, status) in summary.items()
+               if name != "weekly_comparison")
+    assert len(summary) == 7

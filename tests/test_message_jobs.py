@@ -52,3 +52,17 @@ def test_poll_messages_decode_to_the_derived_events(spark, scale, tmp_path):
     assert derived_fc.select(*fc_cols).exceptAll(fc.select(*fc_cols)).count() == 0
     keys = msgs.select("key").distinct().collect()
     assert all(", " not in k.key for k in keys)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_accepted_plus_rejected_is_every_routed_message(spark, scale):
+    from cirrus.sources.tables import read_table
+
+    routed = ingest.route_messages(read_table(spark, data_dir(scale), "weather_messages"))
+    rejected = ingest.rejected_messages(routed)
+    for kind, topic in (("observation", "weather.current"),
+                        ("forecast", "weather.forecast_comparison")):
+        total = routed.filter(F.col("route") == kind).count()
+        accepted = ingest.accepted_events(routed, kind).count()
+        refused = rejected.filter(F.col("topic") == topic).count()
+        assert accepted + refused == total
