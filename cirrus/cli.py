@@ -26,6 +26,18 @@ def _jobs() -> dict:
     return jobs
 
 
+def _value(raw: str):
+    """A parameter value: int, float, true/false, or the text itself."""
+    for kind in (int, float):
+        try:
+            return kind(raw)
+        except ValueError:
+            pass
+    if raw.lower() in ("true", "false"):
+        return raw.lower() == "true"
+    return raw
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cirrus", description=__doc__)
     parser.add_argument("job", nargs="?")
@@ -34,6 +46,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="job parameter, e.g. --param days=14 (repeatable)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = _jobs()
@@ -47,9 +61,15 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(args.master)
     fn = jobs[args.job]
+    accepted = inspect.signature(fn).parameters
     kwargs = {}
-    if args.as_of and "as_of" in inspect.signature(fn).parameters:
+    if args.as_of and "as_of" in accepted:
         kwargs["as_of"] = args.as_of
+    for item in args.param:
+        name, _, raw = item.partition("=")
+        if name not in accepted or name in ("spark", "tables_dir"):
+            parser.error(f"{args.job} has no parameter {name!r}")
+        kwargs[name] = _value(raw)
     result = fn(spark, args.tables, **kwargs)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
