@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrus.functions.numeric import exact_mean, mean_double, percent, r2
+from cirrus.functions.pandas_tasks import stationary_distribution
 from cirrus.functions.sequences import with_neighbors, with_position
 from cirrus.operators.common import (DEFAULT_CHUNK, LOC, chunk_unit, lookback, reading_order,
                                      reading_sort_key, time_chunk)
@@ -132,31 +132,6 @@ def dry_spells(obs: DataFrame, as_of, days: float = 30) -> DataFrame:
                        F.col("_b._s").alias("start_day"), F.col("_b._e").alias("end_day"))
 
 
-def _stationary(pdf: pd.DataFrame) -> pd.DataFrame:
-    import numpy as np
-
-    labels = sorted(set(pdf["from_summary"]) | set(pdf["to_summary"]))
-    idx = {s: i for i, s in enumerate(labels)}
-    n = len(labels)
-    counts = np.zeros((n, n))
-    for f, t, c in zip(pdf["from_summary"], pdf["to_summary"], pdf["transitions"]):
-        counts[idx[f], idx[t]] += c
-    out_deg = counts.sum(axis=1)
-    for i in range(n):
-        if out_deg[i] == 0:
-            counts[i, i] = 1.0
-    p = counts / counts.sum(axis=1, keepdims=True)
-    a = np.vstack([p.T - np.eye(n), np.ones((1, n))])
-    b = np.zeros(n + 1)
-    b[-1] = 1.0
-    pi, *_ = np.linalg.lstsq(a, b, rcond=None)
-    pi = np.clip(pi, 0, None)
-    pi = pi / pi.sum() if pi.sum() > 0 else np.full(n, 1.0 / n)
-    return pd.DataFrame({"city": pdf["city"].iloc[0], "state": pdf["state"].iloc[0],
-                         "summary": labels, "stationary_share": pi,
-                         "observed_transitions": [int(out_deg[idx[s]]) for s in labels]})
-
-
 def condition_steady_state(obs: DataFrame, as_of, days: float = 30,
                            chunk: str = DEFAULT_CHUNK) -> DataFrame:
     """Long-run share of each condition per location from its transition chain.
@@ -177,4 +152,4 @@ def condition_steady_state(obs: DataFrame, as_of, days: float = 30,
                   .agg(F.count(F.lit(1)).alias("transitions")))
     schema = ("city string, state string, summary string, stationary_share double, "
               "observed_transitions long")
-    return counts.groupBy(*LOC).applyInPandas(_stationary, schema)
+    return counts.groupBy(*LOC).applyInPandas(stationary_distribution, schema)

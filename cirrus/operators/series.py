@@ -3,13 +3,11 @@ anomalies, exponential smoothing and the single-location chart series."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cirrus.functions.numeric import exact_mean, r2
+from cirrus.functions.pandas_tasks import local_smoothing, smoothing_carry
 from cirrus.functions.sequences import with_neighbors
 from cirrus.functions.timeutil import hours_between, since, to_datetime, ts_lit
 from cirrus.operators.common import (DEFAULT_CHUNK, LOC, chunk_unit, lookback, reading_order,
@@ -93,78 +91,6 @@ def temperature_anomalies(obs: DataFrame, as_of, days: float = 30,
                 .select(*LOC, "event_id", "recorded_at", "temperature_f", z.alias("z_score")))
 
 
-def _smooth_run(x, alpha: float, level: float):
-    """Levels of ``level = alpha * x + (1 - alpha) * level`` over ``x``, starting from ``level``.
-
-    Vectorised per block with the closed form
-    ``level_n = r**n * (level_0 + alpha * sum_k r**-k * x_k)``, ``r = 1 - alpha``;
-    the block length keeps ``r**-k`` well inside double range.
-    """
-    import math
-
-    import numpy as np
-
-    r = 1.0 - alpha
-    out = np.empty(len(x))
-    block = len(x) if r <= 0 else max(1, int(150 / max(-math.log10(r), 1e-12)))
-    for s in range(0, len(x), block):
-        xb = x[s:s + block]
-        k = np.arange(1, len(xb) + 1, dtype=float)
-        if r <= 0:
-            out[s:s + block] = alpha * xb
-        else:
-            out[s:s + block] = r ** k * (level + alpha * np.cumsum(xb * r ** (-k)))
-        level = out[s + len(xb) - 1]
-    return out
-
-
-def _local_smoothing(alpha: float):
-    """Per-partition pass of exponential smoothing over range-partitioned, sorted rows.
-
-    Each (partition, location) segment is smoothed from a zero start; the
-    output keeps the segment position so a carry from earlier segments can
-    be added afterwards as ``carry * (1 - alpha) ** position``.  A segment
-    may continue across Arrow batches of the same partition.
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import numpy as np
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        key, level, pos = None, 0.0, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            temps = pdf["temperature_f"].astype("float64").to_numpy()
-            cities, states = pdf["city"].to_numpy(), pdf["state"].to_numpy()
-            starts = np.flatnonzero(np.r_[True, (cities[1:] != cities[:-1])
-                                          | (states[1:] != states[:-1])])
-            ends = np.r_[starts[1:], len(pdf)]
-            local = np.empty(len(pdf))
-            position = np.empty(len(pdf), dtype=np.int64)
-            for a, b in zip(starts, ends):
-                k = (cities[a], states[a])
-                if k != key:
-                    key, level, pos = k, 0.0, 0
-                local[a:b] = _smooth_run(temps[a:b], alpha, level)
-                position[a:b] = np.arange(pos + 1, pos + 1 + (b - a))
-                level, pos = local[b - 1], pos + (b - a)
-            yield pdf.assign(_pid=pid, _local=local, _pos=position)
-    return run
-
-
-def _carry(alpha: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pid")
-        carry = float(pdf["_first_temp"].iloc[0])
-        carries = []
-        for last_local, length in zip(pdf["_last_local"], pdf["_len"]):
-            carries.append(carry)
-            carry = float(last_local) + (1 - alpha) ** int(length) * carry
-        return pdf.assign(_carry_in=carries)[["city", "state", "_pid", "_carry_in"]]
-    return run
-
-
 def smoothed_temperature(obs: DataFrame, as_of, days: float = 30, alpha: float = 0.3) -> DataFrame:
     """Exponentially smoothed temperature per location, each value built from the previous one.
 
@@ -182,7 +108,7 @@ def smoothed_temperature(obs: DataFrame, as_of, days: float = 30, alpha: float =
     order = [*LOC, "recorded_at", "event_id", "temperature_f"]
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     local = ranged.mapInPandas(
-        _local_smoothing(alpha),
+        local_smoothing(alpha),
         "city string, state string, event_id string, recorded_at timestamp, "
         "temperature_f decimal(5,2), _pid int, _local double, _pos long")
     segments = (local.groupBy(*LOC, "_pid")
@@ -190,7 +116,7 @@ def smoothed_temperature(obs: DataFrame, as_of, days: float = 30, alpha: float =
                           F.max("_pos").alias("_len"),
                           F.min_by("temperature_f", "_pos").cast("double").alias("_first_temp")))
     carries = segments.groupBy(*LOC).applyInPandas(
-        _carry(alpha), "city string, state string, _pid int, _carry_in double")
+        smoothing_carry(alpha), "city string, state string, _pid int, _carry_in double")
     return (local.join(carries, [*LOC, "_pid"], "inner")
                  .select(*LOC, "event_id", "recorded_at", "temperature_f",
                          (F.col("_local") + F.pow(F.lit(1 - alpha), F.col("_pos"))
