@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import decontamination, licences, pieces, simhash, token_counts, toxicity
+from cirrus.llm import decontamination, licences, pieces, repeats, simhash, token_counts, toxicity
 
 CONTEXT_TOKENS = 1024
 
@@ -76,3 +76,11 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_min("phrases.word").alias("first_word"), F.array_max("phrases.word").alias("last_word"),
         labels("phrases.label").alias("base_labels"), labels("phrases.label", "notices.label").alias("labels"), "score",
         "notices")
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document that repeat a passage of a smaller one."""
+    cut = repeats.remove_repeats(texts(spark, tables_dir))
+    size = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, x: n + x.end - x.start)
+    return cut.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
