@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import decontamination, licences, pieces, repeats, simhash, token_counts, toxicity
+from cirrus.llm import decontamination, licences, line_dedup, pieces, repeats, simhash, token_counts, toxicity
 
 CONTEXT_TOKENS = 1024
 
@@ -84,3 +84,8 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     size = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, x: n + x.end - x.start)
     return cut.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of every document with the first line like it, and whether it is kept."""
+    return line_dedup.group_lines(texts(spark, tables_dir))
