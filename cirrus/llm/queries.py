@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import decontamination, licences, line_dedup, pieces, repeats, simhash, token_counts, toxicity
+from cirrus.llm import decontamination, disclosure, licences, line_dedup, pieces, repeats, simhash, token_counts, toxicity
 
 CONTEXT_TOKENS = 1024
 
@@ -89,3 +89,13 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of every document with the first line like it, and whether it is kept."""
     return line_dedup.group_lines(texts(spark, tables_dir))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of each document, and the words that reveal it."""
+    found = disclosure.find_disclosures(texts(spark, tables_dir))
+    count = lambda kind: F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    joined = lambda *spans: F.array_join(F.concat(*[F.transform(s, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+                                                    for s in spans]), ",")
+    return found.select("doc_id", count("email"), count("ip"), count("card"), count("phone"),
+                        F.sha2(joined("personal"), 256).alias("base_sha256"), joined("personal", "revealing").alias("spans"))

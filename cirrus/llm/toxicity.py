@@ -100,8 +100,8 @@ def train(documents: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", te
     return fit([np.frombuffer(r.buckets, np.int32) for r in rows], np.array([r.toxic for r in rows], np.int64))
 
 
-def score(documents: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
-    """Add ``score``, from 0 to 1: how likely a whole text is toxic.  Null counts as empty."""
+def score(documents: DataFrame, model: ToxicityModel, *, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """Add ``score_col``, from 0 to 1: how likely a whole text is toxic.  Null counts as empty."""
     def task():
         features = Features()
 
@@ -112,4 +112,4 @@ def score(documents: DataFrame, model: ToxicityModel, *, text_col: str = "text")
 
         return lambda texts: [[one(t) for t in texts]]
 
-    return add_from_text(documents, text_col, [("score", "double", pa.float64())], task)
+    return add_from_text(documents, text_col, [(score_col, "double", pa.float64())], task)
