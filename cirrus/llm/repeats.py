@@ -4,7 +4,7 @@ Suffixes are compared where equal ones can meet.  Every window of ``least`` byte
 the smallest hash of its ``KEY`` -byte strings, so equal windows share a key wherever they stand;
 neighbouring windows with one key form a piece.
 
-1. Keys that only one document has are dropped; most are.
+1. Copies of whole texts are settled by digest.  Keys that only one text has are dropped; most are.
 2. Pieces of the other keys are dealt out by key.  A piece that a task has met in a smaller
    document is settled at once, so a passage that a third of the corpus shares sends at most one
    piece from each task.
@@ -59,47 +59,49 @@ def merged(spans: np.ndarray) -> np.ndarray:
 
 
 def shared_keys(docs: DataFrame, least: int, parts: int) -> DataFrame:
-    """The keys of each document that another one has too, packed: ``id, digest, keys``."""
+    """The keys that another text has too, packed, for each text that has any: ``digest, keys``."""
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                found = [np.unique(pieces(t, least)[2]) for t in texts_of(part.column(2))]
+                found = [np.unique(pieces(t, least)[2]) for t in texts_of(part.column(1))]
                 keys = np.concatenate(found)
-                row = np.repeat(np.arange(len(found)), [len(f) for f in found])
+                digests = np.repeat(part.column(0).to_numpy(), [len(f) for f in found])
                 to = (keys >> np.uint64(32)).astype(np.int64) % parts
                 order = np.argsort(to, kind="stable")
                 cuts = np.searchsorted(to[order], np.arange(parts + 1))
-                ids, digests = (part.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in (0, 1))
-                packed = [(p, *(x[order[s:e]].tobytes() for x in (keys, ids[row], digests[row])))
+                packed = [(p, keys[order[s:e]].tobytes(), digests[order[s:e]].tobytes())
                           for p, (s, e) in enumerate(zip(cuts, cuts[1:])) if s < e]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(list(zip(*packed)) or [[]] * 4, [pa.int64()] + [pa.binary()] * 3)],
-                    names=["part", "keys", "ids", "digests"])
+                    [pa.array(c, t) for c, t in zip(list(zip(*packed)) or [[]] * 3, [pa.int64(), pa.binary(), pa.binary()])],
+                    names=["part", "keys", "digests"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [r for batch in batches for r in zip(*(batch.column(c).to_pylist() for c in (1, 2, 3)))]
+        rows = [r for batch in batches for r in zip(*(batch.column(c).to_pylist() for c in (1, 2)))]
         if not rows:
             return
-        keys, ids, digests = (np.frombuffer(b"".join(c), t) for c, t in zip(zip(*rows), ("<u8", "<i8", "<i8")))
-        order = np.argsort(keys, kind="stable")
-        equal = keys[order[1:]] == keys[order[:-1]]
-        found = order[np.append(equal, False) | np.append(False, equal)]
-        found = found[np.lexsort((digests[found], ids[found]))]
-        keys, ids, digests = keys[found], ids[found], digests[found]
-        first = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (digests[1:] != digests[:-1])))[:len(found)]
+        keys, digests = (np.frombuffer(b"".join(c), t) for c, t in zip(zip(*rows), ("<u8", "<i8")))
+        order = np.lexsort((digests, keys))
+        keys, digests = keys[order], digests[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        last = np.append(first[1:], len(keys)) - 1
+        found = np.repeat(digests[first] != digests[last], last - first + 1)
+        found &= np.append(True, (keys[1:] != keys[:-1]) | (digests[1:] != digests[:-1]))
+        order = np.argsort(digests[found], kind="stable")
+        keys, digests = keys[found][order], digests[found][order]
+        first = np.flatnonzero(np.append(True, digests[1:] != digests[:-1]))[:len(digests)]
         for at in range(0, len(first), 10_000):
             own = first[at:at + 10_000]
-            ends = np.append(first, len(found))[at + 1:at + 1 + len(own)]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(digests[own]), pa.array(
-                [keys[s:e].tobytes() for s, e in zip(own, ends)], pa.binary())], names=["id", "digest", "keys"])
+            ends = np.append(first, len(digests))[at + 1:at + 1 + len(own)]
+            yield pa.RecordBatch.from_arrays([pa.array(digests[own]), pa.array(
+                [keys[s:e].tobytes() for s, e in zip(own, ends)], pa.binary())], names=["digest", "keys"])
 
-    return (docs.filter("id is not null").mapInArrow(file, "part bigint, keys binary, ids binary, digests binary")
-            .repartition(parts, "part").mapInArrow(compare, "id bigint, digest bigint, keys binary")
-            .groupBy("id", "digest").agg(F.collect_list("keys").alias("keys")))
+    return (docs.filter("id is not null").select("digest", "text").mapInArrow(file, "part bigint, keys binary, digests binary")
+            .repartition(parts, "part").mapInArrow(compare, "digest bigint, keys binary")
+            .groupBy("digest").agg(F.collect_list("keys").alias("keys")))
 
 
 def cut_pieces(least: int):
-    """Task that cuts the pieces of shared keys; documents arrive by ascending id."""
+    """Task that cuts the pieces of shared keys; a copy of an earlier text is settled whole."""
     schema = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("digest", pa.int64()), ("start", pa.int64()),
                         ("end", pa.int64()), ("piece", pa.binary())])
 
@@ -108,9 +110,11 @@ def cut_pieces(least: int):
         for batch in batches:
             for part in slices(batch):
                 rows = []
-                for id_, digest, text, shared in zip(*(part.column(c).to_pylist() for c in (0, 1)), texts_of(part.column(2)),
-                                                     part.column(3).to_pylist()):
-                    if not shared:
+                for id_, digest, text, copy, shared in zip(*(part.column(c).to_pylist() for c in (0, 1)), texts_of(part.column(2)),
+                                                           *(part.column(c).to_pylist() for c in (3, 4))):
+                    if copy and len(text) >= least:
+                        rows.append((id_, id_, digest, 0, len(text), None))
+                    if copy or not shared:
                         continue
                     first, end, key = pieces(text, least)
                     own = np.flatnonzero(np.isin(key, np.frombuffer(b"".join(shared), "<u8")))
@@ -119,9 +123,10 @@ def cut_pieces(least: int):
                         met.clear()
                     for s, e, k in zip(first[own].tolist(), end[own].tolist(), key[own].view(np.int64).tolist()):
                         piece = text[s:e + least - 1]
-                        if met.setdefault(piece, id_) < id_:
+                        if met.get(piece, id_) < id_:
                             settled.append((s, e + least - 1))
                         else:
+                            met[piece] = id_
                             rows.append((k, id_, digest, s, e + least - 1, piece))
                     if settled:
                         rows += [(id_, id_, digest, s, e, None) for s, e in merged(np.array(settled)).tolist()]
@@ -185,8 +190,12 @@ def remove_repeats(documents: DataFrame, *, id_col: str = "doc_id", text_col: st
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     docs = documents.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), F.xxhash64(text).alias("digest"), text.alias("text"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = (docs.join(shared_keys(docs, least, parts), ["id", "digest"], "left").select("id", "digest", "text", "keys")
-             .sortWithinPartitions("id")
+    # Equal texts have equal digests: the first one stands for all, and only its pieces are compared.
+    firsts = docs.groupBy("digest").agg(F.min("id").alias("first"))
+    known = (docs.select("id", "digest").join(firsts, "digest").withColumn("copy", F.col("id") > F.col("first"))
+             .join(shared_keys(docs, least, parts), "digest", "left")
+             .select("id", "digest", "copy", F.when(~F.col("copy"), F.col("keys")).alias("keys")).dropDuplicates(["id", "digest"]))
+    found = (docs.join(known, ["id", "digest"], "left").select("id", "digest", "text", "copy", "keys")
              .mapInArrow(cut_pieces(least), "key bigint, id bigint, digest bigint, start bigint, end bigint, piece binary")
              .repartition(parts, "key").sortWithinPartitions("key")
              .mapInArrow(compare_pieces(least), "id bigint, digest bigint, start bigint, end bigint"))
