@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from cirrus.llm.shared import add_from_text, components, saved
@@ -22,6 +23,7 @@ SHINGLE = 8
 SIMILARITY = 0.8
 BANDS = 8  # of ROWS hashes each: lines of similarity 0.8 share a band with probability 0.997
 ROWS = 3
+BLOCK_BYTES = 1 << 15
 
 
 def band_keys(lines: list[bytes], shingle: int) -> np.ndarray:
@@ -50,6 +52,19 @@ def band_keys(lines: list[bytes], shingle: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def blocks(lines: list[bytes]) -> Iterator[list[bytes]]:
+    """Lines in blocks of about ``BLOCK_BYTES``, which fit a processor's cache, or one longer line."""
+    block, size = [], 0
+    for line in lines:
+        if block and size + len(line) > BLOCK_BYTES:
+            yield block
+            block, size = [], 0
+        block.append(line)
+        size += len(line)
+    if block:
+        yield block
+
+
 def hash_of(chars: np.ndarray) -> np.uint64:
     total = np.zeros(1, np.uint64)
     for c in chars:
@@ -92,10 +107,10 @@ def group_lines(documents: DataFrame, *, id_col: str = "doc_id", text_col: str =
     """
     rows = (documents.select(F.col(f"`{id_col}`").alias("id"), F.posexplode(F.split(F.col(f"`{text_col}`"), "\n")).alias("line", "text"))
             .filter("text rlike '\\\\S'").withColumn("key", F.xxhash64("text")))
-    distinct = rows.select("text", "key").distinct()
+    distinct = rows.select("key", "text").dropDuplicates(["key"])
 
     def task():
-        return lambda lines: [band_keys(lines, shingle).tolist() if lines else []]
+        return lambda lines: [[keys for block in blocks(lines) for keys in band_keys(block, shingle).tolist()]]
 
     bands = add_from_text(distinct, "text", [("bands", "array<bigint>", pa.list_(pa.int64()))], task).select(
         "key", F.explode("bands").alias("band"))
@@ -130,7 +145,7 @@ def group_lines(documents: DataFrame, *, id_col: str = "doc_id", text_col: str =
         (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("line") == F.col("first.line"))).alias("kept"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
     """Texts without the lines of the given numbers; blank lines stay."""
     def cut(text, numbers):
