@@ -77,7 +77,7 @@ def climate_clusters(obs: DataFrame, as_of, months: int = 6, k: int = 4,
     month_starts = []
     m = dt.datetime(start.year, start.month, 1)
     end = to_datetime(as_of)
-    while m <= end:
+    while m < end:
         month_starts.append(m.strftime("%Y-%m"))
         m = dt.datetime(m.year + (m.month == 12), m.month % 12 + 1, 1)
     rows = obs.filter(at_or_after("recorded_at", start)).withColumn(

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 
 def output_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs: the cluster's checkpoint folder, else the warehouse."""
+    """Shared folder for job outputs: the cluster's checkpoint folder; a local session may use its warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
@@ -68,7 +70,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
     """Write CSV with a header of the column names (quoted when a value needs it)."""
     out = df.coalesce(1) if single_file else df
     (out.write.mode("errorifexists").option("header", "true").option("quoteAll", "false")
-        .option("escape", '"').option("emptyValue", "").csv(path))
+        .option("escape", '"').option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
     return path
 
 

@@ -63,3 +63,11 @@ def test_export_job_continues_after_a_failed_dataset(spark, sf001, tmp_path):
     assert all(status == "ok" for name, (_, status) in summary.items()
                if name != "weekly_comparison")
     assert len(summary) == 7
+
+
+def test_csv_keeps_outer_spaces(spark, tmp_path):
+    from cirrus.sources.sinks import read_csv_text, write_csv
+
+    rows = [("Clear ", " Mesa"), ("Clear", "Mesa")]
+    path = write_csv(spark.createDataFrame(rows, "summary string, city string"), str(tmp_path / "out"))
+    assert sorted(map(tuple, read_csv_text(spark, path, ["summary", "city"]).collect())) == sorted(rows)
