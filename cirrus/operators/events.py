@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cirrus.functions.dictionaries import change_message, condition_label
-from cirrus.functions.jsonfmt import (api_minute_time, decoded_ok, rfc3339_text,
-                                      strict_json)
+from cirrus.functions.jsonfmt import api_minute_time, rfc3339_text, with_json
 
 MEASURES = ["temperature_2m", "relative_humidity_2m", "surface_pressure", "wind_speed_10m",
             "precipitation", "weather_code"]
@@ -37,18 +36,18 @@ def parse_responses(responses: DataFrame, strict: bool = False) -> DataFrame:
     default missing or null current values later read as 0; with ``strict``
     such a response is rejected with reason ``missing`` instead.
     """
-    d = responses.dropDuplicates().withColumn("resp", strict_json(F.col("body"), RESPONSE_DDL))
+    d = with_json(responses.dropDuplicates(), "body", RESPONSE_DDL, "resp")
     reason = (F.when(F.col("status") != 200, F.lit("status"))
-               .when(~decoded_ok(F.col("resp")), F.lit("decode"))
+               .when(~F.col("resp_ok"), F.lit("decode"))
                .when(F.coalesce(F.size(F.col("resp.hourly.time")), F.lit(-1)) < 2,
                      F.lit("hourly")))
     if strict:
         cur = F.col("resp.current")
-        missing = cur.isNull()
+        missing = F.lit(False)
         for m in ["time", *MEASURES]:
             missing = missing | cur.getField(m).isNull()
         reason = reason.when(missing, F.lit("missing"))
-    return d.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return d.withColumn("reason", reason).drop("resp_ok").withColumn("accepted", F.col("reason").isNull())
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cirrus.functions.jsonfmt import decoded_ok, rfc3339_wall_clock, strict_json
+from cirrus.functions.jsonfmt import rfc3339_wall_clock, with_json
 from cirrus.operators.events import FORECAST_TOPIC, OBSERVATION_TOPIC
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -77,9 +77,8 @@ def _decoded_parts(routed: DataFrame, kind: str) -> DataFrame:
     0001-01-01); they are meaningful only where ``_bad`` is false.
     """
     fields = FIELDS[kind]
-    d = routed.filter(F.col("route") == kind).withColumn(
-        "_v", strict_json(F.col("value"), _wire_ddl(fields)))
-    typed, bad = {}, ~decoded_ok(F.col("_v"))
+    d = with_json(routed.filter(F.col("route") == kind), "value", _wire_ddl(fields), "_v")
+    typed, bad = {}, ~F.col("_v_ok")
     for name, k in fields.items():
         raw = F.col("_v").getField(name)
         if k == "time":
@@ -111,12 +110,6 @@ def decode_messages(routed: DataFrame, kind: str) -> DataFrame:
                         F.when(F.col("_bad"), F.lit("decode")).alias("error"))
 
 
-def _decoded_clean(routed: DataFrame, kind: str) -> DataFrame:
-    """Cleanly decoded messages of ``kind`` (``error`` NULL), without per-field guards."""
-    return (_decoded_parts(routed, kind).filter(~F.col("_bad")).drop("_bad")
-            .withColumn("error", F.lit(None).cast("string")))
-
-
 def _rounded(value: Column, precision: int, scale: int) -> Column:
     """Round half away from zero from the shortest decimal text; NULL if it does not fit."""
     text = value.cast("string")
@@ -132,7 +125,10 @@ def validate_events(decoded: DataFrame, kind: str) -> DataFrame:
     ``length`` (text over its limit, in characters).  Accepted rows carry the
     rounded decimals; rejected rows carry NULL decimals.
     """
-    ok = decoded.filter(F.col("error").isNull())
+    return _constrained(decoded.filter(F.col("error").isNull()), kind)
+
+
+def _constrained(events: DataFrame, kind: str) -> DataFrame:
     rounded = {c: _rounded(F.col(c), p, s) for c, (p, s) in DECIMALS.items()}
     overflow = F.lit(False)
     for c, r in rounded.items():
@@ -143,7 +139,7 @@ def validate_events(decoded: DataFrame, kind: str) -> DataFrame:
     reason = (F.when((F.col("humidity") < 0) | (F.col("humidity") > 100), F.lit("humidity"))
                .when(overflow, F.lit("overflow"))
                .when(too_long, F.lit("length")))
-    v = ok.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    v = events.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     for c, r in rounded.items():
         v = v.withColumn(c, F.when(F.col("accepted"), r))
     return v
@@ -154,27 +150,38 @@ def validation_report(validated: DataFrame) -> DataFrame:
                             *DECIMALS.keys())
 
 
+def judged_events(routed: DataFrame, kind: str) -> DataFrame:
+    """Every message of ``kind``, decoded and validated once.
+
+    ``stage`` and ``reason`` tell why a message is rejected and are NULL for accepted ones, whose
+    event fields carry the rounded decimals.
+    """
+    events = _constrained(_decoded_parts(routed, kind), kind)
+    return (events.withColumn("reason", F.when(F.col("_bad"), F.lit("decode")).otherwise(F.col("reason")))
+            .withColumn("stage", F.when(F.col("_bad"), F.lit("decode"))
+                        .when(F.col("reason").isNotNull(), F.lit("validate")))
+            .drop("_bad", "accepted"))
+
+
+def rejects_of(judged: DataFrame) -> DataFrame:
+    """Rejected messages with stage and reason; redelivered copies are listed once."""
+    return (judged.filter(F.col("reason").isNotNull())
+            .select(*MESSAGE_ID, "key", "value", "timestamp", "stage", "reason").distinct())
+
+
+def accepted_of(judged: DataFrame) -> DataFrame:
+    return judged.filter(F.col("reason").isNull()).drop("stage", "reason")
+
+
 def rejected_messages(routed: DataFrame) -> DataFrame:
     """Every routed message that failed decoding or validation, with stage and reason."""
-    out = None
-    for kind in ("observation", "forecast"):
-        dec = decode_messages(routed, kind)
-        bad_decode = dec.filter(F.col("error").isNotNull()).select(
-            *MESSAGE_ID, "key", "value", "timestamp", F.lit("decode").alias("stage"),
-            F.lit("decode").alias("reason"))
-        validated = validate_events(_decoded_clean(routed, kind), kind)
-        bad_valid = validated.filter(~F.col("accepted")).select(
-            *MESSAGE_ID, "key", "value", "timestamp", F.lit("validate").alias("stage"), "reason")
-        part = bad_decode.unionByName(bad_valid)
-        out = part if out is None else out.unionByName(part)
-    # Rejects are few; removing redelivered copies here costs little even when the
-    # routed messages were not de-duplicated.
-    return out.distinct()
+    return (rejects_of(judged_events(routed, "observation"))
+            .unionByName(rejects_of(judged_events(routed, "forecast"))))
 
 
 def accepted_events(routed: DataFrame, kind: str) -> DataFrame:
     """Accepted events of ``kind`` with rounded decimals and envelope columns."""
-    return validate_events(_decoded_clean(routed, kind), kind).filter("accepted")
+    return accepted_of(judged_events(routed, kind))
 
 
 OBS_FIRST = ["city", "state"]

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cirrus.functions.dictionaries import state_name
-from cirrus.functions.jsonfmt import decoded_ok, strict_json
+from cirrus.functions.jsonfmt import with_json, with_json_type
 
 DEFAULT_INTERVAL_MINUTES = 30
-CITY_LIST_DDL = ("update_interval_minutes BIGINT, "
+CITY_LIST_DDL = ("update_interval_minutes INT, "
                  "cities ARRAY<STRUCT<city: STRING, state: STRING>>")
 GEOCODE_DDL = ("results ARRAY<STRUCT<id: BIGINT, name: STRING, latitude: DOUBLE, longitude: DOUBLE, "
                "elevation: DOUBLE, feature_code: STRING, country_code: STRING, admin1: STRING, "
@@ -22,7 +22,7 @@ GEOCODE_DDL = ("results ARRAY<STRUCT<id: BIGINT, name: STRING, latitude: DOUBLE,
 
 
 def _parsed_lists(city_lists: DataFrame) -> DataFrame:
-    return city_lists.withColumn("_doc", strict_json(F.col("body"), CITY_LIST_DDL))
+    return with_json(city_lists, "body", CITY_LIST_DDL, "_doc")
 
 
 def read_city_list(city_lists: DataFrame) -> DataFrame:
@@ -31,12 +31,11 @@ def read_city_list(city_lists: DataFrame) -> DataFrame:
     Names are kept exactly as written; a missing field becomes the empty
     string and a missing or non-positive interval becomes 30 minutes.
     """
-    docs = _parsed_lists(city_lists).filter(decoded_ok(F.col("_doc")))
+    docs = _parsed_lists(city_lists).filter("_doc_ok")
     interval = F.col("_doc.update_interval_minutes")
     docs = docs.withColumn(
         "update_interval_minutes",
-        F.when(interval > 0, F.least(interval, F.lit(2**31 - 1)))
-         .otherwise(F.lit(DEFAULT_INTERVAL_MINUTES)).cast("int"))
+        F.when(interval > 0, interval).otherwise(F.lit(DEFAULT_INTERVAL_MINUTES)))
     entries = docs.select("list_id", "update_interval_minutes",
                           F.posexplode(F.col("_doc.cities")).alias("position", "_e"))
     return entries.select("list_id", F.col("position").cast("int"),
@@ -46,9 +45,15 @@ def read_city_list(city_lists: DataFrame) -> DataFrame:
 
 
 def city_list_errors(city_lists: DataFrame) -> DataFrame:
-    """Location-list documents that are not valid JSON of the expected shape."""
-    return (_parsed_lists(city_lists).filter(~decoded_ok(F.col("_doc")))
-            .select("list_id", "loaded_at", F.lit("decode").alias("reason")))
+    """Location-list documents that ``read_city_list`` gives no rows for, with the reason.
+
+    ``syntax``: the body is not exactly one JSON value.  ``type``: it is not an object, or a member
+    has another type than expected (an interval beyond 32 bits included).  A body that is just
+    ``null`` lists nothing and is no fault.
+    """
+    failed = _parsed_lists(city_lists).filter("not _doc_ok").select("list_id", "loaded_at", "body")
+    return (with_json_type(failed, "body", "_type").filter("_type is null or _type <> 'VOID'")
+            .select("list_id", "loaded_at", F.when(F.col("_type").isNull(), "syntax").otherwise("type").alias("reason")))
 
 
 def listed_locations(city_lists: DataFrame) -> DataFrame:
@@ -66,8 +71,8 @@ def city_name_collisions(city_lists: DataFrame) -> DataFrame:
 
 def _parsed_geocodes(geocodes: DataFrame) -> DataFrame:
     return (geocodes.filter(F.col("status") == 200)
-            .withColumn("_g", strict_json(F.col("body"), GEOCODE_DDL))
-            .filter(decoded_ok(F.col("_g")) & (F.size(F.col("_g.results")) >= 1)))
+            .transform(with_json, "body", GEOCODE_DDL, "_g")
+            .filter(F.col("_g_ok") & (F.size(F.col("_g.results")) >= 1)))
 
 
 def usable_geocodes(geocodes: DataFrame) -> DataFrame:
