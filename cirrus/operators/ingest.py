@@ -275,3 +275,27 @@ def merge_observation_changes(stored: DataFrame, accepted_obs: DataFrame) -> Dat
             .select("event_id", *[F.col(f"_f.{c}").alias(c) for c in OBS_FIRST],
                     *[F.col(f"_l.{c}").alias(c) for c in OBS_LAST],
                     F.col("_f.created_at").alias("created_at")))
+
+
+def lost_events(expected: DataFrame, stored: DataFrame, key: list[str], last: list[str]) -> DataFrame:
+    """Expected rows that no stored row equals in ``key`` and ``last``, with ``status``.
+
+    ``missing``: no stored row has the key; ``outdated``: some have, with other values.  A stored
+    NULL equals nothing.  Repeated stored rows don't repeat a result row.
+    """
+    known = stored.select(*key).distinct().withColumn("_known", F.lit(True))
+    return (expected.join(stored.select(*key, *last), [*key, *last], "left_anti").join(known, key, "left")
+            .withColumn("status", F.when(F.col("_known"), "outdated").otherwise("missing")).drop("_known"))
+
+
+def apply_changes(stored: DataFrame, resolved: DataFrame, key: list[str], last: list[str]) -> DataFrame:
+    """A stored table with resolved events merged in.
+
+    Every stored row with a resolved key, repeated ones too, takes the ``last`` columns from it and
+    keeps the others; keys that the table lacks become new rows, without a load time.
+    """
+    new = resolved.select(*key, F.struct(*last).alias("_new"))
+    kept = [F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in last else F.col(c)
+            for c in stored.columns]
+    added = resolved.join(stored.select(*key).distinct(), key, "left_anti")
+    return stored.join(new, key, "left").select(*kept).unionByName(added, allowMissingColumns=True)

@@ -11,15 +11,14 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cirrus.functions.sequences import with_neighbors
 from cirrus.functions.timeutil import at_or_after, months_before, since, to_datetime
-from cirrus.operators.common import (DEFAULT_CHUNK, LOC, chunk_unit, lookback, reading_order,
-                                     reading_sort_key, time_chunk)
+from cirrus.operators.common import DEFAULT_CHUNK, LOC, lookback, time_chunk
 
 MEASURE_FEATURES = ["temperature_f", "humidity", "pressure_hpa", "wind_speed_mph",
                     "precipitation_inch"]
@@ -112,30 +111,32 @@ def climate_clusters(obs: DataFrame, as_of, months: int = 6, k: int = 4,
 
 def next_reading_temperature_model(obs: DataFrame, as_of, days: float = 30,
                                    test_days: float = 7, chunk: str = DEFAULT_CHUNK) -> DataFrame:
-    """Linear model of a reading's temperature from the location's previous reading.
+    """Linear model of a location's next temperature from its two latest readings.
 
-    Features: previous temperature, previous humidity, hours since the
-    previous reading and the hour of day.  Readings of the last
-    ``test_days`` are held out; the result compares the model's held-out
-    RMSE and MAE with the persistence forecast (next = previous).
+    Readings of one location and time count as one, their mean, so a repeated row can't give the
+    answer away.  Features: the two earlier temperatures, the previous humidity (its mean where
+    unknown), hours since the previous reading and the hour of day.  Readings of the last
+    ``test_days`` are held out; the result compares the model's held-out RMSE and MAE with the
+    persistence forecast (next = previous).
     """
-    picked = lookback(obs, as_of, days=days)
-    unit = chunk_unit(picked, chunk)
-    rows = with_neighbors(picked, LOC, reading_order(), time_chunk(unit),
-                          ["temperature_f", "humidity", "recorded_at"], nxt=False,
-                          sort_key=reading_sort_key())
-    gap = (F.unix_micros("recorded_at") - F.unix_micros("prev_row.recorded_at")) / F.lit(3.6e9)
-    data = (rows.filter(F.col("temperature_f").isNotNull()
-                        & F.col("prev_row.temperature_f").isNotNull())
-            .select(F.col("temperature_f").cast("double").alias("label"),
-                    F.col("prev_row.temperature_f").cast("double").alias("prev_temp"),
-                    F.coalesce(F.col("prev_row.humidity"), F.lit(0)).cast("double").alias("prev_humidity"),
-                    gap.alias("gap_hours"),
+    times = (lookback(obs, as_of, days=days).groupBy(*LOC, "recorded_at")
+             .agg(F.avg("temperature_f").cast("double").alias("temp"), F.avg("humidity").alias("humidity"))
+             .filter("temp is not null"))
+    order = [F.col("recorded_at")]
+    once = (with_neighbors(times, LOC, order, time_chunk(chunk), ["temp", "humidity", "recorded_at"], nxt=False)
+            .withColumnRenamed("prev_row", "last"))
+    rows = with_neighbors(once, LOC, order, time_chunk(chunk), ["last"], nxt=False)
+    gap = (F.unix_micros("recorded_at") - F.unix_micros("last.recorded_at")) / F.lit(3.6e9)
+    data = (rows.filter("last is not null")
+            .select(F.col("temp").alias("label"), F.col("last.temp").alias("prev_temp"),
+                    F.coalesce("prev_row.last.temp", "last.temp").alias("earlier_temp"),
+                    F.col("last.humidity").alias("prev_humidity"), gap.alias("gap_hours"),
                     F.hour("recorded_at").cast("double").alias("hour_of_day"),
                     at_or_after("recorded_at", since(as_of, days=test_days)).alias("_test")))
-    assembler = VectorAssembler(inputCols=["prev_temp", "prev_humidity", "gap_hours",
-                                           "hour_of_day"], outputCol="features")
-    model = Pipeline(stages=[assembler, LinearRegression(regParam=0.01)]).fit(
+    known = Imputer(inputCols=["prev_humidity"], outputCols=["known_humidity"])
+    assembler = VectorAssembler(inputCols=["prev_temp", "earlier_temp", "known_humidity", "gap_hours", "hour_of_day"],
+                                outputCol="features")
+    model = Pipeline(stages=[known, assembler, LinearRegression(regParam=0.01)]).fit(
         data.filter(~F.col("_test")))
     scored = model.transform(data.filter("_test"))
     err = F.col("prediction") - F.col("label")

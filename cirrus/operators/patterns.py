@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cirrus.functions.numeric import exact_mean, mean_double, percent, r2
 from cirrus.functions.pandas_tasks import stationary_distribution
 from cirrus.functions.sequences import with_neighbors, with_position
-from cirrus.operators.common import (DEFAULT_CHUNK, LOC, chunk_unit, lookback, reading_order,
+from cirrus.operators.common import (DEFAULT_CHUNK, LOC, lookback, reading_order,
                                      reading_sort_key, time_chunk)
 
 
@@ -29,8 +29,7 @@ def condition_transitions(obs: DataFrame, as_of, days: float = 30,
                           min_count: int = 2, chunk: str = DEFAULT_CHUNK) -> DataFrame:
     """Counts of consecutive condition pairs per location, with the earlier reading's mean temperature."""
     picked = lookback(obs, as_of, days=days)
-    unit = chunk_unit(picked, chunk)
-    rows = with_neighbors(picked, LOC, reading_order(), time_chunk(unit),
+    rows = with_neighbors(picked, LOC, reading_order(), time_chunk(chunk),
                           ["summary"], prev=False, sort_key=reading_sort_key())
     return (rows.filter(F.col("next_row").isNotNull())
                 .groupBy(*LOC, F.col("summary").alias("current_weather"),
@@ -96,7 +95,7 @@ def condition_streaks(obs: DataFrame, as_of, days: float = 30,
     no task holds a whole location.  The earliest run wins ties.
     """
     picked = lookback(obs, as_of, days=days)
-    rows = picked.withColumn("_piece", time_chunk(chunk_unit(picked, chunk)))
+    rows = picked.withColumn("_piece", time_chunk(chunk))
     order = reading_order()
     # One chunk column for both positions, so the second window reuses the first one's
     # partitioning (location and chunk) instead of shuffling again.
@@ -139,12 +138,11 @@ def condition_steady_state(obs: DataFrame, as_of, days: float = 30,
     Transition counts are aggregated in Spark (one row per location and
     condition pair); only that bounded matrix per location, at most the
     condition vocabulary squared, is solved for its stationary distribution
-    with numpy inside ``applyInPandas``.  A condition never left is treated
-    as absorbing.
+    with numpy inside ``applyInPandas``.  From a condition seen only in
+    the last reading, the chain goes on as the location's readings do on the whole.
     """
     picked = lookback(obs, as_of, days=days)
-    unit = chunk_unit(picked, chunk)
-    rows = with_neighbors(picked, LOC, reading_order(), time_chunk(unit),
+    rows = with_neighbors(picked, LOC, reading_order(), time_chunk(chunk),
                           ["summary"], prev=False, sort_key=reading_sort_key())
     counts = (rows.filter(F.col("next_row").isNotNull())
                   .groupBy(*LOC, F.col("summary").alias("from_summary"),

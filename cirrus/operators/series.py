@@ -10,7 +10,7 @@ from cirrus.functions.numeric import exact_mean, r2
 from cirrus.functions.pandas_tasks import local_smoothing, smoothing_carry
 from cirrus.functions.sequences import with_neighbors
 from cirrus.functions.timeutil import hours_between, since, to_datetime, ts_lit
-from cirrus.operators.common import (DEFAULT_CHUNK, LOC, chunk_unit, lookback, reading_order,
+from cirrus.operators.common import (DEFAULT_CHUNK, LOC, lookback, reading_order,
                                      reading_sort_key, time_chunk)
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -23,8 +23,7 @@ def temperature_change_rates(obs: DataFrame, as_of, hours: float = 48, min_rate:
     The comparison is exact: ``|Δt| * 3.6e9 > min_rate * gap_µs`` in decimals.
     """
     picked = lookback(obs, as_of, hours=hours)
-    unit = chunk_unit(picked, chunk)
-    rows = with_neighbors(picked, LOC, reading_order(), time_chunk(unit),
+    rows = with_neighbors(picked, LOC, reading_order(), time_chunk(chunk),
                           ["temperature_f", "recorded_at"], nxt=False,
                           sort_key=reading_sort_key())
     delta = F.col("temperature_f") - F.col("prev_row.temperature_f")
@@ -54,7 +53,7 @@ def reading_gaps(obs: DataFrame, as_of, days: float = 30, min_gap_hours: float =
     """Gaps longer than ``min_gap_hours`` between a location's consecutive distinct reading times."""
     times = lookback(obs, as_of, days=days).select(*LOC, "recorded_at").distinct()
     rows = with_neighbors(times, LOC, [F.col("recorded_at")],
-                          time_chunk(chunk_unit(times, chunk)), ["recorded_at"], prev=False)
+                          time_chunk(chunk), ["recorded_at"], prev=False)
     gap_us = F.unix_micros("next_row.recorded_at") - F.unix_micros("recorded_at")
     return (rows.filter(F.col("next_row").isNotNull()
                         & (gap_us > F.lit(int(min_gap_hours * MICROS_PER_HOUR))))

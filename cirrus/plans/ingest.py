@@ -24,12 +24,16 @@ def _routed(spark, tables_dir, distinct: bool = True):
 
 # Location lists and geocoding
 
-def run_read_city_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return documents.read_city_list(_lists(spark, tables_dir))
+def run_read_city_list(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Listed locations; documents that do not parse are written to ``out_dir`` with the reason."""
+    lists = _lists(spark, tables_dir)
+    write_parquet(documents.city_list_errors(lists), out_dir or run_folder(spark, "city_list_errors"))
+    return documents.read_city_list(lists)
 
 
 def run_city_list_errors(spark, tables_dir):
-    return documents.city_list_errors(_lists(spark, tables_dir))
+    """Uploaded location lists that do not parse, with the reason."""
+    return documents.city_list_errors(read_table(spark, tables_dir, "city_list_uploads"))
 
 
 def run_city_name_collisions(spark, tables_dir):
@@ -179,6 +183,18 @@ def run_merge_observation_changes(spark, tables_dir):
     return ingest.merge_observation_changes(stored, accepted)
 
 
+def run_lost_events(spark, tables_dir):
+    """Events of the message log that the stored tables lack or hold with older values."""
+    routed = _routed(spark, tables_dir, distinct=False)
+    expected = {kind: ingest.accepted_events(routed, kind) for kind in ingest.FIELDS}
+    lost = ingest.lost_events(ingest.upsert_observations(expected["observation"]), read_table(spark, tables_dir, "current_weather"),
+                              ["event_id"], ingest.OBS_LAST).withColumn("table_name", F.lit("current_weather"))
+    late = ingest.lost_events(ingest.upsert_forecasts(expected["forecast"]), read_table(spark, tables_dir, "forecast_comparison"),
+                              ingest.FC_KEY, ingest.FC_LAST).withColumn("table_name", F.lit("forecast_comparison"))
+    return lost.unionByName(late, allowMissingColumns=True).select(
+        "table_name", "status", "event_id", "city", "state", "recorded_at", "current_time", "forecast_hour")
+
+
 def run_read_observations_since(spark, tables_dir, since="2025-06-01 00:00:00"):
     return read_observations_since(spark, tables_dir, to_datetime(since))
 

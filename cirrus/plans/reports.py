@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from cirrus.sources.sinks import (csv_text, read_csv_text, read_json, run_folder
 from cirrus.sources.tables import forecasts as read_forecasts
 from cirrus.sources.tables import observations as read_observations
 
+log = logging.getLogger(__name__)
+
 TRENDS_HEADER = ["City", "State", "Timestamp", "AvgTemp", "MaxTemp", "MinTemp", "TempVariance",
                  "SampleCount"]
 
@@ -127,13 +131,17 @@ def export_analytics_datasets(spark: SparkSession, tables_dir: str, as_of=DEFAUL
                           f"{out_dir}/hourly_trends_csv")
             results.append((name, rows, "ok"))
         except Exception:
+            log.exception("dataset %s failed", name)
             results.append((name, 0, "failed"))
     return spark.createDataFrame(results, "dataset STRING, rows BIGINT, status STRING")
 
 
 def csv_report_export(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                       out_dir: str | None = None) -> DataFrame:
-    """Compute five report datasets and write each non-empty one as a CSV with its header."""
+    """Compute five report datasets and write each non-empty one as a CSV with its header.
+
+    The summary report is written beside them, under ``summary_report``.
+    """
     out_dir = out_dir or run_folder(spark, "csv_reports")
     obs = read_observations(spark, tables_dir)
     fc = read_forecasts(spark, tables_dir)
@@ -152,4 +160,5 @@ def csv_report_export(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
         rows = _write_counted(in_report_order(name, df), name,
                               lambda d, n=name: write_csv(d, f"{out_dir}/{n}"))
         results.append((name, rows, rows > 0))
+    write_csv(run_summary_report(spark, tables_dir, as_of), f"{out_dir}/summary_report")
     return spark.createDataFrame(results, "dataset STRING, rows BIGINT, written BOOLEAN")

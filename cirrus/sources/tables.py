@@ -43,6 +43,7 @@ SCHEMAS: dict[str, str] = {
     "api_responses": API_RESPONSE_DDL,
     "geocode_responses": GEOCODE_RESPONSE_DDL,
     "city_lists": CITY_LIST_DDL,
+    "city_list_uploads": CITY_LIST_DDL,
 }
 
 

@@ -1,7 +1,12 @@
 """Structural checks of the learned models on the sf0.01 tables."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
+from cirrus.operators import models, patterns
+
 from cirrus.plans import analytics as jobs
 from cirrus.sources.tables import read_table
 
@@ -33,3 +38,20 @@ def test_steady_state_rows_are_known_conditions(spark, sf001):
     known = read_table(spark, sf001, "current_weather").select("summary").distinct()
     assert got.join(known, "summary", "left_anti").count() == 0
     assert got.filter(F.col("stationary_share") > 1.0 + 1e-9).count() == 0
+
+
+def test_a_condition_of_the_last_reading_only_keeps_a_small_share(spark):
+    labels = ["Clear", "Overcast"] * 100 + ["Foggy"]
+    rows = [("Ok", "AZ", dt.datetime(2025, 6, 10) + dt.timedelta(hours=i), f"e{i}", 70.0, label) for i, label in enumerate(labels)]
+    obs = spark.createDataFrame(rows, "city string, state string, recorded_at timestamp, event_id string, temperature_f double, summary string")
+    share = {r.summary: r.stationary_share for r in patterns.condition_steady_state(obs, "2025-07-01 00:00:00").collect()}
+    assert share["Foggy"] < 0.02 and share["Clear"] == pytest.approx(0.5, abs=0.02)
+
+
+def test_repeated_readings_do_not_give_the_next_one_away(spark):
+    rows = [("Ok", "AZ", dt.datetime(2025, 6, 10) + dt.timedelta(hours=i), f"e{i}-{copy}", 70.0 + 3 * (i % 2), 50 if i % 3 else None)
+            for i in range(480) for copy in (0, 1)]
+    obs = spark.createDataFrame(rows, "city string, state string, recorded_at timestamp, event_id string, temperature_f double, humidity int")
+    row = models.next_reading_temperature_model(obs, "2025-07-01 00:00:00").first()
+    assert row.persistence_mae == pytest.approx(3.0) and row.test_readings == 144  # hours of 24 to 29 June
+    assert row.model_mae < 0.5

@@ -149,8 +149,8 @@ def test_smoothing_across_many_partitions(spark):
     assert len(exp) == len(act) and abs(exp - act).max() < 1e-9
 
 
-def test_finer_chunks_give_the_same_results(spark, sf001, monkeypatch):
-    from cirrus.operators import common, patterns, series
+def test_finer_chunks_give_the_same_results(spark, sf001):
+    from cirrus.operators import patterns, series
     from cirrus.sources.tables import observations
 
     obs = observations(spark, sf001)
@@ -158,10 +158,8 @@ def test_finer_chunks_give_the_same_results(spark, sf001, monkeypatch):
     hourly = [patterns.condition_transitions(obs, as_of, chunk="hour"),
               patterns.condition_streaks(obs, as_of, chunk="hour"),
               series.temperature_change_rates(obs, as_of, chunk="hour")]
-    monkeypatch.setattr(common, "MAX_CHUNK_ROWS", 1)
-    assert common.chunk_unit(obs.filter("recorded_at >= '2025-06-01'")) in ("minute", "second")
-    finer = [patterns.condition_transitions(obs, as_of),
-             patterns.condition_streaks(obs, as_of),
-             series.temperature_change_rates(obs, as_of)]
+    finer = [patterns.condition_transitions(obs, as_of, chunk="minute"),
+             patterns.condition_streaks(obs, as_of, chunk="minute"),
+             series.temperature_change_rates(obs, as_of, chunk="minute")]
     for a, b in zip(hourly, finer):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
