@@ -1,9 +1,9 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a set of phrases, each weighted by the characters it covers.  For every sample number, a
-phrase draws two gamma variables ``r`` and ``c`` and a uniform ``b`` from its hash, rounds the log of
-its weight down to a step ``r * (t - b)``, and gets the value ``ln c - r * (t - b + 1)``; the phrase with
-the smallest value is the sample.  Two texts share a sample with a probability equal to their
+A text is a set of words, each weighted by how often it occurs.  For every sample number, a word
+draws two gamma variables ``r`` and ``c`` and a uniform ``b`` from its hash, rounds the log of its
+weight down to a step ``r * (t - b)``, and gets the value ``ln c - r * (t - b + 1)``; the word with the
+smallest value is the sample.  Two texts share a sample with a probability equal to their
 generalised Jaccard similarity: shared weight over joint weight.
 
 All of it is DataFrame functions, so nothing leaves the JVM.
@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 64
-# A phrase ends at white space after punctuation or after a word in d: every few words in most languages
-# with such letters, and at the same words wherever they stand.
-PHRASE_END = r"\s(?<=(?:[^\p{L}\p{N}\s]|d)\s)\s*"
+ROUND = 8  # samples that one row of a word draws
+# Scripts without spaces between words: every character begins a word, of about the usual length.
+SHORT = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+LONG = r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+SPACED = rf"(?:[A-Za-z0-9]++|[\p{{L}}\p{{M}}\p{{N}}&&[^{SHORT}{LONG}]]++)++"
+WORD = rf"(?=({SPACED}|[{SHORT}]{{1,2}}|[{LONG}]{{1,4}}))(?:{SPACED}|.)"
 TABLE_BITS = 12
 
 
@@ -31,12 +34,13 @@ def gamma_quantiles() -> np.ndarray:
     return x
 
 
-def phrases(documents: DataFrame, keys: list[str], text_col: str) -> DataFrame:
-    """Weight of each distinct phrase of each text; a text without any has one empty phrase."""
-    text = F.coalesce(F.trim(F.col(f"`{text_col}`")), F.lit(""))
-    return (documents.select(*keys, F.explode(F.split(text, PHRASE_END)).alias("__phrase"))
-            .select(*keys, F.xxhash64("__phrase").alias("__phrase"), (F.length("__phrase") + 1).alias("__length"))
-            .groupBy(*keys, "__phrase").agg(F.sum("__length").alias("__weight")))
+def weighted_words(documents: DataFrame, keys: list[str], text_col: str) -> DataFrame:
+    """Frequency of each distinct word of each text; what is written without words counts as one word."""
+    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    found = documents.select(*keys, text.alias("__text"), F.regexp_extract_all(text, F.lit(WORD), F.lit(1)).alias("__words"))
+    words = F.when(F.size("__words") > 0, F.col("__words")).otherwise(F.array(F.regexp_replace("__text", r"\s+", "")))
+    return (found.select(*keys, F.explode(words).alias("__word")).select(*keys, F.xxhash64("__word").alias("__word"))
+            .groupBy(*keys, "__word").agg(F.count("*").alias("__weight")))
 
 
 def fingerprints(documents: DataFrame, *, keys: list[str], text_col: str = "text", samples: int = SAMPLES) -> DataFrame:
@@ -44,25 +48,29 @@ def fingerprints(documents: DataFrame, *, keys: list[str], text_col: str = "text
 
     ``keys`` name the columns that tell rows apart; rows with equal keys count as one text.  Null,
     empty and blank texts share one fingerprint.  If ``documents`` is partitioned by one of the keys
-    already, its texts and phrases are not moved again.
+    already, its texts and words are not moved again.
     """
     quantiles = gamma_quantiles()
     size = len(quantiles)
-    gammas, logs = F.lit(quantiles.tolist()), F.lit(np.log(quantiles).tolist())
-    small = F.lit(np.log(np.arange(1, size + 1)).tolist())
+    gammas, logs = F.lit(quantiles), F.lit(np.log(quantiles))
+    small = F.lit(np.log(np.arange(1, size + 1)))
     weight = F.col("__weight")
-    drawn = (phrases(documents, keys, text_col)
+    rounds = -(-samples // ROUND)
+    drawn = (weighted_words(documents, keys, text_col)
              .withColumn("__log", F.when(weight <= size, F.get(small, (weight - 1).cast("int"))).otherwise(F.ln(weight)))
-             .select(*keys, "__phrase", "__log", F.explode(F.array(*map(F.lit, range(samples)))).alias("__sample"))
-             .select(*keys, "__sample", "__log", F.xxhash64("__phrase", "__sample").alias("__bits"))
-             .select(*keys, "__sample", "__log",
-                     F.get(gammas, F.col("__bits").bitwiseAND(size - 1).cast("int")).alias("r"),
-                     F.get(logs, F.shiftrightunsigned("__bits", TABLE_BITS).bitwiseAND(size - 1).cast("int")).alias("c"),
-                     (F.shiftrightunsigned("__bits", 2 * TABLE_BITS) / float(1 << 64 - 2 * TABLE_BITS)).alias("b")))
-    step = F.floor(F.col("__log") / F.col("r") + F.col("b"))
-    return (drawn.groupBy(*keys, "__sample").agg(F.min(F.col("c") - F.col("r") * (step - F.col("b") + 1)).alias("__least"))
-            .groupBy(*keys).agg(F.collect_list(F.struct("__sample", F.hash("__least").alias("value"))).alias("__all"))
-            .select(*keys, F.array_sort("__all").getField("value").alias("fingerprint")))
+             .select(*keys, "__word", "__log", F.explode(F.array(*map(F.lit, range(rounds)))).alias("__round"))
+             .select(*keys, "__round", "__log", *[F.xxhash64("__word", "__round", F.lit(i)).alias(f"__bits{i}") for i in range(ROUND)]))
+
+    def value(bits: str) -> Column:
+        r = F.get(gammas, F.col(bits).bitwiseAND(size - 1).cast("int"))
+        c = F.get(logs, F.shiftrightunsigned(bits, TABLE_BITS).bitwiseAND(size - 1).cast("int"))
+        b = F.shiftrightunsigned(bits, 2 * TABLE_BITS) / float(1 << 64 - 2 * TABLE_BITS)
+        return c - r * (F.floor(F.col("__log") / r + b) - b + 1)
+
+    least = drawn.groupBy(*keys, "__round").agg(*[F.min(value(f"__bits{i}")).alias(f"__least{i}") for i in range(ROUND)])
+    return (least.select(*keys, F.struct("__round", F.array(*[F.hash(f"__least{i}") for i in range(ROUND)]).alias("values")).alias("__part"))
+            .groupBy(*keys).agg(F.array_sort(F.collect_list("__part")).alias("__all"))
+            .select(*keys, F.slice(F.flatten("__all.values"), 1, samples).alias("fingerprint")))
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:

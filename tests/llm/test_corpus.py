@@ -170,8 +170,8 @@ def test_fingerprints_estimate_generalised_jaccard(docs, texts):
     made = {r.doc_id: r.fingerprint for r in fingerprints.fingerprints(docs, keys=["doc_id"], samples=128).collect()}
     assert set(made) == set(range(len(texts))) and made[0] == made[1] == made[2]
     weights: dict[int, Counter] = {}
-    for r in fingerprints.phrases(docs, ["doc_id"], "text").collect():
-        weights.setdefault(r.doc_id, Counter())[r["__phrase"]] = r["__weight"]
+    for r in fingerprints.weighted_words(docs, ["doc_id"], "text").collect():
+        weights.setdefault(r.doc_id, Counter())[r["__word"]] = r["__weight"]
     errors = []
     for a in range(6, 40):
         for b in range(66, 90):
@@ -181,6 +181,18 @@ def test_fingerprints_estimate_generalised_jaccard(docs, texts):
     assert all(made[i] == made[j] for i in made for j in made if texts[i] == texts[j])
 
 
+def test_fingerprints_of_near_copies(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("aeioulmnrst", k=6)) for _ in range(200)]
+    chinese, thai = ("".join(chr(rng.randrange(*r)) for _ in range(200)) for r in ((0x4E00, 0x9FA5), (0x0E01, 0x0E2E)))
+    pairs = [(" ".join(words), " ".join("other" + w if i % 20 == 0 else w for i, w in enumerate(words))),
+             (chinese, chinese[:90] + "x" + chinese[91:]), (thai, thai[:90] + "x" + thai[91:]), ("?!", "...")]
+    made = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "doc_id long, a string, b string")
+    a, b = (fingerprints.fingerprints(made, keys=["doc_id"], text_col=c, samples=100).withColumnRenamed("fingerprint", c) for c in "ab")
+    near = {r.doc_id: r.near for r in a.join(b, "doc_id").select("doc_id", fingerprints.likeness("a", "b").alias("near")).collect()}
+    assert min(near[0], near[1], near[2]) > 0.75 and near[3] == 0
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert simhash.near_duplicates(none).count() == 0
