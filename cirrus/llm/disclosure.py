@@ -4,7 +4,7 @@ Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
 the whole corpus then tells how much of a value's information the words around it carry: the
 pointwise mutual information of word and value, as a share of the value's own information.  A word
 that (nearly) always stands beside one value reveals it even when the value itself is masked; it is
-removed, or generalised to its kind if it reveals less.
+removed, or generalised to its kind if it reveals less, wherever it stands in any text.
 
 All of it is DataFrame functions, so nothing leaves the JVM.
 """
@@ -26,11 +26,13 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 SIGNS = {"email": "@", "ip": ".", "phone": "+"}
-WORD = r"\p{L}{4,}"
+WORD = r"\p{L}+"
 AROUND = 40  # code points on either side of a value
 LEAST_DOCUMENTS = 2
+SALTS = 16  # tasks among which the texts of one word are dealt out
 GENERALISE, REMOVE = 0.7, 0.9
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
+REVEALING = "array<struct<kind:string,start:int,end:int>>"
 
 
 def places(text: Column, pattern: str, kind: str, offset: Column | int = 0) -> Column:
@@ -83,16 +85,38 @@ def words_around(text: Column, spans: Column) -> Column:
         before = F.substring(text, left + 1, span["start"] - left)
         after = F.substring(text, span["end"] + 1, F.lit(AROUND))
         # Words that the window or the value cuts are left out.
-        cut = F.length(F.regexp_extract(before, r"^\p{L}*", 0))
+        cut = F.when(left > 0, F.length(F.regexp_extract(before, r"^\p{L}*", 0))).otherwise(0)
         inside = places(F.regexp_replace(before.substr(cut + 1, F.length(before)), r"[\p{L}\p{N}._%+-]+$", ""), WORD, "word", left + cut)
         skipped = F.length(F.regexp_extract(after, r"^[\p{L}\p{N}]*", 0))
-        beyond = places(F.regexp_replace(after.substr(skipped + 1, F.length(after)), r"\p{L}+$", ""), WORD, "word", span["end"] + skipped)
+        rest = after.substr(skipped + 1, F.length(after))
+        beyond = places(F.when(F.length(after) < AROUND, rest).otherwise(F.regexp_replace(rest, r"\p{L}+$", "")), WORD, "word", span["end"] + skipped)
         return F.transform(F.concat(inside, beyond), lambda w: F.struct(
             span["value"].alias("value"), F.lower(w["value"]).alias("word"), w["start"].alias("start"), w["end"].alias("end")))
 
     return F.flatten(F.transform(spans, near))
 
 
+def words_of(text: Column) -> Column:
+    """All words of a text in lower case."""
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower)
+
+
+def revealing_places(text: Column, shares: Column, personal: Column, remove: float) -> Column:
+    """Every place of the words that ``shares`` has, outside the personal values."""
+    pairs = F.arrays_zip(F.split(text, WORD, -1).alias("gap"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(REVEALING).alias("spans"))
+
+    def add(done, pair):
+        begin = done.at + F.length(pair["gap"])
+        end = begin + F.coalesce(F.length(pair["found"]), F.lit(0))
+        share = F.try_element_at(shares, F.lower(pair["found"]))
+        return F.struct(end.alias("at"), F.when(share.isNull(), done.spans).otherwise(F.concat(done.spans, F.array(F.struct(
+            F.when(share >= remove, "remove").otherwise("generalise").alias("kind"), begin.alias("start"), end.alias("end"))))).alias("spans"))
+
+    return F.filter(F.aggregate(pairs, start, add, lambda done: done.spans), lambda w: ~F.exists(
+        personal, lambda p: (w["start"] < p["end"]) & (p["start"] < w["end"])))
+
+
 def find_disclosures(documents: DataFrame, *, text_col: str = "text", least_documents: int = LEAST_DOCUMENTS,
                      generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
     """Personal data and revealing words of each text.
@@ -100,16 +124,15 @@ def find_disclosures(documents: DataFrame, *, text_col: str = "text", least_docu
     Adds ``personal`` (spans of e-mail, ip, card and phone values in code points, end exclusive) and
     ``revealing`` (spans of kind ``generalise`` or ``remove``).  A word counts as revealing only if it
     stands beside the value in ``least_documents`` texts: seen once it proves nothing, but with the value
-    left in one copy it gives away a masked one.  Null and empty texts have no spans; columns with these names are replaced.
+    left in one copy it gives away a masked one.  Such a word is marked at all its places in all texts.  Null and empty texts have no spans; columns with these names are replaced.
     """
     text = F.col(f"`{text_col}`")
     kept = [c for c in documents.columns if c not in ("personal", "revealing", text_col)]
     first = saved(documents.select(*[f"`{c}`" for c in kept], F.monotonically_increasing_id().alias("__row"), text.alias("__text"),
                                    F.coalesce(personal_data(text), F.array().cast(f"array<{SPAN}>")).alias("personal"))
-                  .withColumn("__near", F.when(F.size("personal") > 0, words_around(F.col("__text"), F.col("personal"))))
-                  .drop("__text"))
+                  .withColumn("__near", F.when(F.size("personal") > 0, words_around(F.col("__text"), F.col("personal")))))
     beside = first.filter("__near is not null").select("__row", F.inline("__near"))
-    words = (documents.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))).alias("word"))
+    words = (documents.select(F.explode(words_of(text)).alias("word"))
              .groupBy(F.xxhash64("word").alias("hash")).agg(F.count("*").alias("everywhere")))
     total = F.broadcast(words.agg(F.sum("everywhere").alias("total")))
     values = beside.groupBy("value").agg(F.count("*").alias("around"))
@@ -119,13 +142,16 @@ def find_disclosures(documents: DataFrame, *, text_col: str = "text", least_docu
     mutual = F.log(F.least(F.col("both") / F.col("everywhere"), F.lit(1.0))) + own
     scored = (pairs.join(words, "hash").join(values, "value").crossJoin(total)
               .withColumn("share", F.when(own > 0, mutual / own).otherwise(0.0)).filter(F.col("share") >= generalise)
-              .select("value", "word", "share"))
-    spans = (beside.join(scored, ["value", "word"]).groupBy("__row", "start", "end").agg(F.max("share").alias("share"))
-             .groupBy("__row").agg(F.array_sort(F.collect_list(F.struct(
-                 F.when(F.col("share") >= remove, "remove").otherwise("generalise").alias("kind"), "start", "end"))).alias("revealing")))
-    return (first.join(spans, "__row", "left").select(
+              .groupBy("hash", "word").agg(F.max("share").alias("share"))
+              .withColumn("salt", F.explode(F.array(*map(F.lit, range(SALTS))))))
+    held = (first.select("__row", F.explode(F.array_distinct(words_of(F.col("__text")))).alias("held"))
+            .select("__row", F.xxhash64("held").alias("hash"), F.pmod("__row", F.lit(SALTS)).cast("int").alias("salt")))
+    shares = (held.join(scored, ["hash", "salt"]).groupBy("__row")
+              .agg(F.map_from_entries(F.collect_set(F.struct("word", "share"))).alias("__shares")))
+    places = revealing_places(F.col("__text"), F.col("__shares"), F.col("personal"), remove)
+    return first.join(shares, "__row", "left").select(
         *[f"`{c}`" for c in kept], "personal",
-        F.coalesce("revealing", F.array().cast("array<struct<kind:string,start:int,end:int>>")).alias("revealing")))
+        F.when(F.col("__shares").isNotNull(), places).otherwise(F.array().cast(REVEALING)).alias("revealing"))
 
 
 def sanitise(text: Column, personal: Column, revealing: Column) -> Column:

@@ -166,6 +166,15 @@ def test_personal_data(spark):
     assert "Mail" in {text[s.start:s.end] for s in got[0].revealing} and got[2].revealing == []
 
 
+def test_revealing_words_are_marked_everywhere(spark):
+    # Made-up name and address.
+    beside, far = "Kim kim@x.org", " 1" * 60
+    made = [beside + far + " Kim", beside, "Ask Kim at [EMAIL]", "river stone " * 400]
+    got = {r.doc_id: r for r in disclosure.find_disclosures(spark.createDataFrame(rows_of(made), SCHEMA)).collect()}
+    assert {i: [(s.start, s.end) for s in r.revealing] for i, r in got.items()} == {
+        0: [(0, 3), (len(made[0]) - 3, len(made[0]))], 1: [(0, 3)], 2: [(4, 7)], 3: []}
+
+
 def test_fingerprints_estimate_generalised_jaccard(docs, texts):
     made = {r.doc_id: r.fingerprint for r in fingerprints.fingerprints(docs, keys=["doc_id"], samples=128).collect()}
     assert set(made) == set(range(len(texts))) and made[0] == made[1] == made[2]
