@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cirrus.llm import (decontamination, disclosure, fingerprints, licences, line_dedup, pieces, repeats, simhash, token_counts,
                         toxicity)
 from cirrus.llm.shared import components
@@ -125,6 +126,11 @@ def test_pieces_equal_the_library(docs, texts):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == [1, *library.encode(text), 2]
 
 
+def test_pipeline_checks_that_pieces_decode_to_the_text(spark, docs, texts):
+    made = corpus_pipeline.encode(spark, docs, "").collect()
+    assert len(made) == len(texts) and all(r.round_trip for r in made)
+
+
 def test_token_counts_equal_the_library(spark):
     from tokenizers import Tokenizer
 
