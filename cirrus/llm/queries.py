@@ -11,9 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import decontamination, disclosure, licences, line_dedup, pieces, repeats, simhash, token_counts, toxicity
+from cirrus.llm import (decontamination, disclosure, licences, line_dedup, phrases, pieces, repeats, simhash, token_counts, toxicity,
+                        url_filters)
 
 CONTEXT_TOKENS = 1024
+PHRASES = 2000  # of each language
+URL_RULES = [
+    url_filters.Rule("allow", "org", "/"),
+    url_filters.Rule("block", "example.org", "/es/"),
+    url_filters.Rule("block", "example.org", "/en/1"),
+    url_filters.Rule("allow", "com", "/fr/"),
+    url_filters.Rule("block", "com", "/de/"),
+]
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -99,3 +108,15 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                     for s in spans]), ",")
     return found.select("doc_id", count("email"), count("ip"), count("card"), count("phone"),
                         F.sha2(joined("personal"), 256).alias("base_sha256"), joined("personal", "revealing").alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    found = phrases.collocations(table(spark, tables_dir, "documents"))
+    return phrases.top_per_language(found, PHRASES).select("lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the address of each page is allowed, by rule or by the template of its path."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filters.judge_urls(pages, URL_RULES).drop("url")
