@@ -29,7 +29,6 @@ SIGNS = {"email": "@", "ip": ".", "phone": "+"}
 WORD = r"\p{L}+"
 AROUND = 40  # code points on either side of a value
 LEAST_DOCUMENTS = 2
-SALTS = 16  # tasks among which the texts of one word are dealt out
 GENERALISE, REMOVE = 0.7, 0.9
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 REVEALING = "array<struct<kind:string,start:int,end:int>>"
@@ -122,36 +121,36 @@ def find_disclosures(documents: DataFrame, *, text_col: str = "text", least_docu
     """Personal data and revealing words of each text.
 
     Adds ``personal`` (spans of e-mail, ip, card and phone values in code points, end exclusive) and
-    ``revealing`` (spans of kind ``generalise`` or ``remove``).  A word counts as revealing only if it
-    stands beside the value in ``least_documents`` texts: seen once it proves nothing, but with the value
-    left in one copy it gives away a masked one.  Such a word is marked at all its places in all texts.  Null and empty texts have no spans; columns with these names are replaced.
+    ``revealing`` (spans of kind ``generalise`` or ``remove``), both by kind and then by place.  A word
+    counts as revealing only if it stands beside the value in ``least_documents`` different texts: seen
+    once it proves nothing, but with the value left in one text it gives away a masked one.  Such a word is
+    marked at all its places in all texts.  Null and empty texts have no spans; columns with these names
+    are replaced, and repeated rows stay.
     """
     text = F.col(f"`{text_col}`")
-    kept = [c for c in documents.columns if c not in ("personal", "revealing", text_col)]
-    first = saved(documents.select(*[f"`{c}`" for c in kept], F.monotonically_increasing_id().alias("__row"), text.alias("__text"),
-                                   F.coalesce(personal_data(text), F.array().cast(f"array<{SPAN}>")).alias("personal"))
-                  .withColumn("__near", F.when(F.size("personal") > 0, words_around(F.col("__text"), F.col("personal")))))
-    beside = first.filter("__near is not null").select("__row", F.inline("__near"))
-    words = (documents.select(F.explode(words_of(text)).alias("word"))
-             .groupBy(F.xxhash64("word").alias("hash")).agg(F.count("*").alias("everywhere")))
-    total = F.broadcast(words.agg(F.sum("everywhere").alias("total")))
+    none = F.array().cast(f"array<{SPAN}>")
+    kept = [f"`{c}`" for c in documents.columns if c not in ("personal", "revealing", text_col)]
+    texts = documents.select(text.alias("text"), F.xxhash64(text).alias("digest"))
+    beside = saved(texts.withColumn("personal", F.coalesce(personal_data(F.col("text")), none)).filter(F.size("personal") > 0)
+                   .select("digest", F.inline(words_around(F.col("text"), F.col("personal")))).select("digest", "value", "word"))
     values = beside.groupBy("value").agg(F.count("*").alias("around"))
-    pairs = (beside.groupBy("value", "word").agg(F.count("*").alias("both"), F.count_distinct("__row").alias("texts"))
-             .filter(F.col("texts") >= least_documents).withColumn("hash", F.xxhash64("word")))
+    pairs = saved(beside.groupBy("value", "word").agg(F.count("*").alias("both"), F.count_distinct("digest").alias("texts"))
+                  .filter(F.col("texts") >= least_documents).withColumn("hash", F.xxhash64("word")))
+    # Saved tables have a known size: Spark sends small ones to every task, so that the words of the texts stay where they are.
+    words = (texts.select(F.explode(words_of(F.col("text"))).alias("word")).select(F.xxhash64("word").alias("hash"))
+             .join(saved(pairs.select("hash").distinct()), "hash", "left_semi").groupBy("hash").agg(F.count("*").alias("everywhere")))
+    total = F.broadcast(texts.agg(F.sum(F.regexp_count("text", F.lit(WORD)).cast("bigint")).alias("total")))
     own = -F.log(F.col("around") / F.col("total"))
     mutual = F.log(F.least(F.col("both") / F.col("everywhere"), F.lit(1.0))) + own
-    scored = (pairs.join(words, "hash").join(values, "value").crossJoin(total)
-              .withColumn("share", F.when(own > 0, mutual / own).otherwise(0.0)).filter(F.col("share") >= generalise)
-              .groupBy("hash", "word").agg(F.max("share").alias("share"))
-              .withColumn("salt", F.explode(F.array(*map(F.lit, range(SALTS))))))
-    held = (first.select("__row", F.explode(F.array_distinct(words_of(F.col("__text")))).alias("held"))
-            .select("__row", F.xxhash64("held").alias("hash"), F.pmod("__row", F.lit(SALTS)).cast("int").alias("salt")))
-    shares = (held.join(scored, ["hash", "salt"]).groupBy("__row")
-              .agg(F.map_from_entries(F.collect_set(F.struct("word", "share"))).alias("__shares")))
-    places = revealing_places(F.col("__text"), F.col("__shares"), F.col("personal"), remove)
-    return first.join(shares, "__row", "left").select(
-        *[f"`{c}`" for c in kept], "personal",
-        F.when(F.col("__shares").isNotNull(), places).otherwise(F.array().cast(REVEALING)).alias("revealing"))
+    scored = saved(pairs.join(words, "hash").join(values, "value").join(total)
+                   .withColumn("share", F.when(own > 0, mutual / own).otherwise(0.0)).filter(F.col("share") >= generalise)
+                   .groupBy("hash", "word").agg(F.max("share").alias("share")))
+    held = texts.select("digest", F.explode(F.array_distinct(words_of(F.col("text")))).alias("held")).select("digest", F.xxhash64("held").alias("hash"))
+    shares = saved(held.join(scored, "hash").groupBy("digest").agg(F.map_from_entries(F.collect_set(F.struct("word", "share"))).alias("__shares")))
+    found = documents.select(*kept, text.alias("__text"), F.xxhash64(text).alias("digest")).join(shares, "digest", "left")
+    places = F.array_sort(revealing_places(F.col("__text"), F.col("__shares"), F.col("personal"), remove))
+    return found.withColumn("personal", F.coalesce(personal_data(F.col("__text")), none)).select(
+        *kept, "personal", F.when(F.col("__shares").isNotNull(), places).otherwise(F.array().cast(REVEALING)).alias("revealing"))
 
 
 def sanitise(text: Column, personal: Column, revealing: Column) -> Column:

@@ -72,7 +72,12 @@ def hash_of(chars: np.ndarray) -> np.uint64:
     return total[0]
 
 
-def similar_pairs(members: list[tuple[int, str]], shingle: int, similarity: float) -> list[tuple[int, int]]:
+def shingles_of(line: str, shingle: int) -> frozenset[str]:
+    """Shingles of a line; a shorter line is one shingle."""
+    return frozenset([line[i:i + shingle] for i in range(max(len(line) - shingle + 1, 1))])
+
+
+def similar_pairs(members: list[tuple[int, frozenset]], similarity: float) -> list[tuple[int, int]]:
     """Links that join all lines of one band whose Jaccard similarity suffices.
 
     A line is compared with the lines of each group until one is similar; only a group without a
@@ -81,11 +86,12 @@ def similar_pairs(members: list[tuple[int, str]], shingle: int, similarity: floa
     """
     groups: list[list[tuple[int, frozenset]]] = []
     links = []
-    for key, line in members:
-        own = frozenset(line[i:i + shingle] for i in range(max(len(line) - shingle + 1, 1)))
+    for key, own in members:
         near, rest = [], []
         for group in groups:
             for other, shingles in group:
+                if not similarity * len(own) <= len(shingles) <= len(own) / similarity:
+                    continue
                 both = len(own & shingles)
                 if both >= similarity * (len(own) + len(shingles) - both):
                     links.append((other, key))
@@ -115,27 +121,35 @@ def group_lines(documents: DataFrame, *, id_col: str = "doc_id", text_col: str =
     bands = add_from_text(distinct, "text", [("bands", "array<bigint>", pa.list_(pa.int64()))], task).select(
         "key", F.explode("bands").alias("band"))
     band = Window.partitionBy("band")
-    shared = (bands.withColumns({"low": F.min("key").over(band), "high": F.max("key").over(band)})
-              .filter("low <> high").select("band", "key"))
+    members = {"low": F.min("key"), "high": F.max("key"), "lines": F.count("*"), "mix": F.bit_xor(F.xxhash64("key"))}
+    shared = saved(bands.withColumns({name: value.over(band) for name, value in members.items()}).filter("low <> high"))
+    # Similar lines share most of their bands: bands with the same lines are compared once.
+    once = shared.filter("key = low").groupBy(*members).agg(F.min("band").alias("band")).select("band")
+    shared = shared.join(once, "band", "left_semi").select("low", "band", "key")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(members):
-            found = similar_pairs(members, shingle, similarity)
+            found = similar_pairs(members, similarity)
             return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-        band, members = None, []
+        first, band, members, made = None, None, [], {}
         for batch in batches:
-            for own, key, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if own != band and len(members) > 1:
-                    yield links(members)
+            for low, own, key, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if own != band:
+                    if members:
+                        yield links(members)
                     band, members = own, []
-                members.append((key, text))
-        if len(members) > 1:
+                if low != first:
+                    first, made = low, {}
+                if key not in made:
+                    made[key] = shingles_of(text, shingle)
+                members.append((key, made[key]))
+        if members:
             yield links(members)
 
-    edges = (shared.join(distinct, "key").select("band", "key", "text").repartition("band")
-             .sortWithinPartitions("band").mapInArrow(compare, "a bigint, b bigint"))
+    # Bands with the same first line mostly share others too, whose shingles are made once.
+    edges = (shared.join(distinct, "key").select("low", "band", "key", "text").repartition("low")
+             .sortWithinPartitions("low", "band").mapInArrow(compare, "a bigint, b bigint"))
     groups = components(edges)
     places = (rows.select("id", "line", "key").join(groups, F.col("key") == F.col("node"), "left")
               .select("id", "line", F.coalesce("component", "key").alias("group")))

@@ -164,7 +164,7 @@ def test_toxicity_on_held_out_texts(spark):
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     text = "é Mail a.b@x.org or +1 (555) 010-9999, host 10.0.0.1 not 300.1.1.1, card 4111 1111 1111 1111."
-    docs = spark.createDataFrame(rows_of([text, text, "nothing here", None, "1" * 20000 + "@"]), SCHEMA)
+    docs = spark.createDataFrame(rows_of([text, text + "!", "nothing here", None, "1" * 20000 + "@"]), SCHEMA)
     got = {r.doc_id: r for r in disclosure.find_disclosures(docs.withColumn("copy", F.col("text"))).collect()}
     assert [(s.kind, text[s.start:s.end]) for s in got[0].personal] == [
         ("email", "a.b@x.org"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999")]
@@ -173,12 +173,20 @@ def test_personal_data(spark):
 
 
 def test_revealing_words_are_marked_everywhere(spark):
-    # Made-up name and address.
+    # Made-up names and addresses.  Exact copies of a text are no further evidence.
     beside, far = "Kim kim@x.org", " 1" * 60
-    made = [beside + far + " Kim", beside, "Ask Kim at [EMAIL]", "river stone " * 400]
+    made = [beside + far + " Kim", beside, "Ask Kim at [EMAIL]", "river stone " * 400, "Ana ana@x.org", "Ana ana@x.org"]
     got = {r.doc_id: r for r in disclosure.find_disclosures(spark.createDataFrame(rows_of(made), SCHEMA)).collect()}
     assert {i: [(s.start, s.end) for s in r.revealing] for i, r in got.items()} == {
-        0: [(0, 3), (len(made[0]) - 3, len(made[0]))], 1: [(0, 3)], 2: [(4, 7)], 3: []}
+        0: [(0, 3), (len(made[0]) - 3, len(made[0]))], 1: [(0, 3)], 2: [(4, 7)], 3: [], 4: [], 5: []}
+
+
+def test_sanitised_text(spark):
+    # A made-up address.
+    docs = spark.createDataFrame([("Kim (kim@x.org) lives in Rome.",)], "text string")
+    span = lambda kind, start, end: F.struct(F.lit(kind).alias("kind"), F.lit(start).alias("start"), F.lit(end).alias("end"))
+    clean = disclosure.sanitise(F.col("text"), F.array(span("email", 5, 14)), F.array(span("generalise", 25, 29), span("remove", 0, 3)))
+    assert docs.select(clean.alias("t")).first().t == " ([EMAIL]) lives in [WORD]."
 
 
 def test_fingerprints_estimate_generalised_jaccard(docs, texts):
