@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cirrus.functions.jsonfmt import rfc3339_wall_clock, with_json
 from cirrus.operators.events import FORECAST_TOPIC, OBSERVATION_TOPIC
@@ -113,7 +114,7 @@ def decode_messages(routed: DataFrame, kind: str) -> DataFrame:
 def _rounded(value: Column, precision: int, scale: int) -> Column:
     """Round half away from zero from the shortest decimal text; NULL if it does not fit."""
     text = value.cast("string")
-    exact = text.try_cast("decimal(38,12)")
+    exact = text.try_cast("decimal(38,28)")
     return F.round(exact, scale).try_cast(f"decimal({precision},{scale})")
 
 
@@ -288,14 +289,17 @@ def lost_events(expected: DataFrame, stored: DataFrame, key: list[str], last: li
             .withColumn("status", F.when(F.col("_known"), "outdated").otherwise("missing")).drop("_known"))
 
 
-def apply_changes(stored: DataFrame, resolved: DataFrame, key: list[str], last: list[str]) -> DataFrame:
-    """A stored table with resolved events merged in.
+def observation_history(accepted_obs: DataFrame) -> DataFrame:
+    """Every version of each observation, with the time from and to which it held.
 
-    Every stored row with a resolved key, repeated ones too, takes the ``last`` columns from it and
-    keeps the others; keys that the table lacks become new rows, without a load time.
+    A message starts a version when any value differs from the message before; redelivered copies count
+    once.  ``valid_to`` is null for the version that holds now.
     """
-    new = resolved.select(*key, F.struct(*last).alias("_new"))
-    kept = [F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in last else F.col(c)
-            for c in stored.columns]
-    added = resolved.join(stored.select(*key).distinct(), key, "left_anti")
-    return stored.join(new, key, "left").select(*kept).unionByName(added, allowMissingColumns=True)
+    arrivals = Window.partitionBy("event_id").orderBy(*ARRIVAL)
+    values = F.struct(*OBS_LAST)
+    messages = (accepted_obs.dropDuplicates(MESSAGE_ID)
+                .withColumns({"_first": F.first(F.struct(*OBS_FIRST)).over(arrivals), "_before": F.lag(values).over(arrivals)}))
+    versions = messages.filter(F.col("_before").isNull() | (F.col("_before") != values))
+    return versions.select("event_id", *[F.col(f"_first.{c}").alias(c) for c in OBS_FIRST],
+                           F.row_number().over(arrivals).alias("version"), *OBS_LAST, F.col("timestamp").alias("valid_from"),
+                           F.lead("timestamp").over(arrivals).alias("valid_to"))

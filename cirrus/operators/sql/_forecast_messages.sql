@@ -60,10 +60,10 @@ fc_decoded AS (SELECT topic, "partition", "offset", key, value, "timestamp",
     CASE WHEN ("t_recorded_at" = 'VARCHAR' AND regexp_matches(json_extract_string(j, '$."recorded_at"'), '^(\d{4}-\d{2}-\d{2})[Tt](\d{2}:\d{2}:\d{2})(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$') AND TRY_CAST(regexp_extract(json_extract_string(j, '$."recorded_at"'), '^(\d{4}-\d{2}-\d{2})[Tt](\d{2}:\d{2}:\d{2})(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$', 1) || ' ' || regexp_extract(json_extract_string(j, '$."recorded_at"'), '^(\d{4}-\d{2}-\d{2})[Tt](\d{2}:\d{2}:\d{2})(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$', 2) || left(regexp_extract(json_extract_string(j, '$."recorded_at"'), '^(\d{4}-\d{2}-\d{2})[Tt](\d{2}:\d{2}:\d{2})(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$', 3), 7) AS TIMESTAMP) IS NOT NULL) THEN TRY_CAST(regexp_extract(json_extract_string(j, '$."recorded_at"'), '^(\d{4}-\d{2}-\d{2})[Tt](\d{2}:\d{2}:\d{2})(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$', 1) || ' ' || regexp_extract(json_extract_string(j, '$."recorded_at"'), '^(\d{4}-\d{2}-\d{2})[Tt](\d{2}:\d{2}:\d{2})(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$', 2) || left(regexp_extract(json_extract_string(j, '$."recorded_at"'), '^(\d{4}-\d{2}-\d{2})[Tt](\d{2}:\d{2}:\d{2})(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$', 3), 7) AS TIMESTAMP) ELSE TIMESTAMP '0001-01-01 00:00:00' END AS "recorded_at"
   FROM fc_typed),
 fc_rounded AS (SELECT *,
-    CASE WHEN abs(round(TRY_CAST("x_temperature_f" AS DECIMAL(38,12)), 2)) < 1000 THEN round(TRY_CAST("x_temperature_f" AS DECIMAL(38,12)), 2)::DECIMAL(5,2) END AS "r_temperature_f",
-    CASE WHEN abs(round(TRY_CAST("x_pressure_hpa" AS DECIMAL(38,12)), 2)) < 100000 THEN round(TRY_CAST("x_pressure_hpa" AS DECIMAL(38,12)), 2)::DECIMAL(7,2) END AS "r_pressure_hpa",
-    CASE WHEN abs(round(TRY_CAST("x_wind_speed_mph" AS DECIMAL(38,12)), 2)) < 10000 THEN round(TRY_CAST("x_wind_speed_mph" AS DECIMAL(38,12)), 2)::DECIMAL(6,2) END AS "r_wind_speed_mph",
-    CASE WHEN abs(round(TRY_CAST("x_precipitation_inch" AS DECIMAL(38,12)), 3)) < 1000 THEN round(TRY_CAST("x_precipitation_inch" AS DECIMAL(38,12)), 3)::DECIMAL(6,3) END AS "r_precipitation_inch"
+    CASE WHEN abs(round(TRY_CAST("x_temperature_f" AS DECIMAL(38,28)), 2)) < 1000 THEN round(TRY_CAST("x_temperature_f" AS DECIMAL(38,28)), 2)::DECIMAL(5,2) END AS "r_temperature_f",
+    CASE WHEN abs(round(TRY_CAST("x_pressure_hpa" AS DECIMAL(38,28)), 2)) < 100000 THEN round(TRY_CAST("x_pressure_hpa" AS DECIMAL(38,28)), 2)::DECIMAL(7,2) END AS "r_pressure_hpa",
+    CASE WHEN abs(round(TRY_CAST("x_wind_speed_mph" AS DECIMAL(38,28)), 2)) < 10000 THEN round(TRY_CAST("x_wind_speed_mph" AS DECIMAL(38,28)), 2)::DECIMAL(6,2) END AS "r_wind_speed_mph",
+    CASE WHEN abs(round(TRY_CAST("x_precipitation_inch" AS DECIMAL(38,28)), 3)) < 1000 THEN round(TRY_CAST("x_precipitation_inch" AS DECIMAL(38,28)), 3)::DECIMAL(6,3) END AS "r_precipitation_inch"
   FROM fc_decoded WHERE NOT bad),
 fc_validated AS (SELECT *,
     CASE WHEN humidity < 0 OR humidity > 100 THEN 'humidity'

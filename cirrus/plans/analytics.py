@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cirrus.functions.timeutil import DEFAULT_AS_OF
 from cirrus.operators import (approx, forecasts, geography, patterns, quality, series,
-                              trends)
+                              summaries, trends)
+from cirrus.sources.sinks import run_folder, write_parquet
 from cirrus.sources.tables import forecasts as read_forecasts
 from cirrus.sources.tables import messages as read_messages
 from cirrus.sources.tables import observations as read_observations
@@ -244,6 +245,26 @@ def run_heavy_message_keys(spark, tables_dir, min_share: float = 0.05):
     return approx.heavy_message_keys(read_messages(spark, tables_dir), min_share)
 
 
+# Summary tables
+
+def weather_rollups(spark, tables_dir, out_dir: str | None = None):
+    """Write hourly moments per location, and return the statistics of every place and period from them."""
+    out_dir = out_dir or run_folder(spark, "hourly_moments")
+    write_parquet(summaries.hourly_moments(_obs(spark, tables_dir)), out_dir)
+    return summaries.roll_up(spark.read.parquet(out_dir))
+
+
+def rolling_distinct_events(spark, tables_dir, out_dir: str | None = None):
+    """Write one summary per day, and return distinct events and locations over ranges of days from them."""
+    out_dir = out_dir or run_folder(spark, "daily_sketches")
+    write_parquet(summaries.daily_sketches(_obs(spark, tables_dir)), out_dir)
+    return summaries.rolling_distinct(spark.read.parquet(out_dir))
+
+
+def run_hourly_temperature_series(spark, tables_dir):
+    return summaries.hourly_temperature_series(_obs(spark, tables_dir))
+
+
 # Learned models
 
 def run_condition_classifier(spark, tables_dir, as_of=DEFAULT_AS_OF, days: float = 30):

@@ -47,6 +47,19 @@ def run_resolve_city_coordinates(spark, tables_dir):
     return documents.require_resolved(resolved)
 
 
+def run_misplaced_locations(spark, tables_dir):
+    """Listed locations whose weather is fetched for a place of the same name elsewhere."""
+    return documents.misplaced_locations(documents.listed_locations(_lists(spark, tables_dir)),
+                                         read_table(spark, tables_dir, "geocode_responses"), read_table(spark, tables_dir, "current_weather"))
+
+
+def run_location_tracking_audit(spark, tables_dir):
+    """Locations that are tracked without results or no longer listed."""
+    return documents.location_tracking_audit(
+        documents.listed_locations(_lists(spark, tables_dir)), read_table(spark, tables_dir, "geocode_responses"),
+        events.response_outcomes(read_table(spark, tables_dir, "api_responses")), read_table(spark, tables_dir, "current_weather"))
+
+
 # Weather responses to events
 
 def _parsed(spark, tables_dir):
@@ -177,6 +190,14 @@ def upsert_forecasts(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return read_partitioned(spark, out_dir, "forecasts")
 
 
+def observation_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of each observation with its period of validity, by reading date; return it read back."""
+    out_dir = out_dir or run_folder(spark, "observation_history")
+    accepted = ingest.accepted_events(_routed(spark, tables_dir, distinct=False), "observation")
+    write_partitioned(ingest.observation_history(accepted), out_dir, "observations")
+    return read_partitioned(spark, out_dir, "observations")
+
+
 def run_merge_observation_changes(spark, tables_dir):
     stored = read_table(spark, tables_dir, "current_weather")
     accepted = ingest.accepted_events(_routed(spark, tables_dir, distinct=False), "observation")

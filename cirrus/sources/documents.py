@@ -123,3 +123,38 @@ def require_resolved(resolved: DataFrame) -> DataFrame:
     if resolved.isEmpty():
         raise RuntimeError("no listed location could be geocoded")
     return resolved
+
+
+def misplaced_locations(locations: DataFrame, geocodes: DataFrame, observations: DataFrame) -> DataFrame:
+    """Locations whose first geocoding candidate lies in another state or country, with the readings affected.
+
+    ``right_latitude`` and ``right_longitude`` are those of the first candidate in the location's own state,
+    if there is one.  Only states with a known name are judged.
+    """
+    chosen = (_parsed_geocodes(geocodes).groupBy("city")
+              .agg(F.max_by(F.col("_g.results"), F.struct("fetched_at", "body")).alias("_results")))
+    inside = lambda c: F.coalesce((c.getField("country_code") == "US") & (c.getField("admin1") == F.col("_name")), F.lit(False))
+    used, right = F.get("_results", 0), F.get(F.filter("_results", inside), 0)
+    readings = observations.groupBy("city", "state").agg(F.count_distinct("event_id").alias("readings"))
+    return (locations.withColumn("_name", state_name("state")).filter("_name is not null").join(chosen, "city").filter(~inside(used))
+            .join(readings, ["city", "state"], "left")
+            .select("city", "state", used.getField("latitude").alias("used_latitude"), used.getField("longitude").alias("used_longitude"),
+                    right.getField("latitude").alias("right_latitude"), right.getField("longitude").alias("right_longitude"),
+                    F.coalesce("readings", F.lit(0)).alias("readings")))
+
+
+def location_tracking_audit(locations: DataFrame, geocodes: DataFrame, outcomes: DataFrame, observations: DataFrame) -> DataFrame:
+    """How far the data of each listed, polled or stored location gets.
+
+    ``outcomes`` has one row for each distinct weather response, with ``accepted``.  Each input is brought
+    down to one row a location before they meet.
+    """
+    key = ["city", "state"]
+    parts = [locations.select(*key).distinct().withColumn("listed", F.lit(True)),
+             outcomes.groupBy(*key).agg(F.count("*").alias("responses"), F.count_if("accepted").alias("accepted")),
+             observations.groupBy(*key).agg(F.count_distinct("event_id").alias("readings"), F.max("recorded_at").alias("last_reading"))]
+    every = parts[0].join(parts[1], key, "full").join(parts[2], key, "full")
+    found = every.join(usable_geocodes(geocodes).select("city", F.lit(True).alias("resolved")), "city", "left")
+    known = lambda c, default: F.coalesce(c, F.lit(default)).alias(c)
+    return found.select(*key, known("listed", False), known("resolved", False), known("responses", 0), known("accepted", 0),
+                        known("readings", 0), "last_reading")
