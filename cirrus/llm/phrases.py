@@ -7,8 +7,8 @@ grows too large bursts into one for each next word.  What outgrows the task's me
 sorted runs of whole containers.  Spark deals the runs out by ranges of phrases, so that even the windows
 of the most frequent word spread over many tasks, and each task merges the runs of its range.
 
-Only frequent words and word pairs can be part of a frequent phrase.  Two passes over shorter windows find
-them first, and later windows end where the text leaves them.
+Only frequent words and word pairs can be part of a frequent phrase.  Two passes count their hashes first,
+and windows end where the text leaves them.
 """
 
 from __future__ import annotations
@@ -100,12 +100,12 @@ class PhraseTrie:
 
 
 @dataclass
-class KnownPhrases:
-    """Bitmap of the frequent phrases of up to ``words`` words; a false hit only costs time.
+class KnownHashes:
+    """Bitmap of the hashes of frequent words, and of frequent pairs if ``pairs``; a false hit only costs time.
 
     Its size is fixed, whatever the corpus holds.
     """
-    words: int
+    pairs: bool
     bits: np.ndarray
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
@@ -113,15 +113,85 @@ class KnownPhrases:
         return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def windows(ids: np.ndarray, lang: np.ndarray, longest: int, hashes: np.ndarray, known: KnownPhrases | None) -> np.ndarray:
+class Words:
+    """Numbers the words of texts as they come; 0 stands between pieces."""
+
+    def __init__(self):
+        self.numbers: dict[bytes, int] = defaultdict(count().__next__)
+        self.numbers[EDGE]
+        self.texts, self.hashes = [EDGE], np.zeros(1, np.uint64)
+
+    def read(self, langs: list[bytes], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words of all texts one after another, and the id of the language of each."""
+        import xxhash
+
+        found, sizes, ids_of_langs = [], [], []
+        for lang, text in zip(langs, texts):
+            if b"\0" in text or b"\1" in text:
+                text = text.replace(b"\1", b"\1\2").replace(b"\0", b"\1\1")
+            own = text.translate(PIECES).replace(b"\n", b" \xff ").split()
+            found += own
+            found.append(EDGE)
+            sizes.append(len(own) + 1)
+            ids_of_langs.append(self.numbers[b"\xfe" + lang])
+        ids = np.fromiter(map(self.numbers.__getitem__, found), np.int64, len(found))
+        new = list(islice(self.numbers, len(self.texts), None))
+        self.texts += [w.removeprefix(b"\xfe") for w in new]
+        self.hashes = np.append(self.hashes, np.fromiter((xxhash.xxh64_intdigest(w) for w in new), np.uint64, len(new)))
+        return ids, np.repeat(ids_of_langs, sizes)
+
+
+def pair_hashes(ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Hash of each word with the one after it."""
+    own = hashes[ids]
+    return own[:-1] << np.uint64(1) ^ own[1:]
+
+
+def count_hashes(known):
+    """Task that counts the hashes of words, or of pairs of known words: ``hash, n``."""
+    def summed(hashes: np.ndarray, counts: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+        if counts is None:
+            return hashes[first], np.diff(np.append(first, len(hashes)))
+        return hashes[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+    def rows(hashes: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(hashes), 100_000):
+            part = slice(start, start + 100_000)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[part].view(np.int64)), pa.array(counts[part].astype(np.int64))], names=["hash", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, held = Words(), []
+        for batch in batches:
+            for part in slices(batch):
+                ids, _ = words.read(texts_of(part.column(0)), texts_of(part.column(1)))
+                if known:
+                    inside = (ids != 0) & known.value.has(words.hashes[ids])
+                    found = pair_hashes(ids, words.hashes)[inside[:-1] & inside[1:]]
+                else:
+                    found = words.hashes[ids[ids != 0]]
+                held.append(summed(found, None))
+                if sum(len(h) for h, _ in held) > 4 * HELD:
+                    held = [summed(*map(np.concatenate, zip(*held)))]
+                    if len(held[0][0]) > 2 * HELD:
+                        yield from rows(*held.pop())
+                if len(words.texts) > WORDS:
+                    words = Words()
+        if held:
+            yield from rows(*summed(*map(np.concatenate, zip(*held))))
+
+    return run
+
+
+def windows(ids: np.ndarray, lang: np.ndarray, longest: int, hashes: np.ndarray, known: KnownHashes) -> np.ndarray:
     """One row for each word: language, the word and those after it, as ids; 0 from the window's end on."""
     n = len(ids) - longest
-    inside = ids != 0
-    if known:
-        inside &= known.has(hashes[ids])
+    inside = (ids != 0) & known.has(hashes[ids])
     follows = inside[:-1] & inside[1:]
-    if known and known.words > 1:
-        follows &= known.has(hashes[ids[:-1]] << np.uint64(1) ^ hashes[ids[1:]])
+    if known.pairs:
+        follows &= known.has(pair_hashes(ids, hashes))
     rows = np.zeros((n, longest + 1), ">u4")
     rows[:, 0] = lang[:n]
     alive = inside[:n]
@@ -133,8 +203,6 @@ def windows(ids: np.ndarray, lang: np.ndarray, longest: int, hashes: np.ndarray,
 
 def count_windows(longest: int, known):
     """Task that turns texts into sorted runs of counted windows: ``phrase, n``."""
-    import xxhash
-
     width = 4 * (longest + 1)
 
     def sorted_run(counts: dict[bytes, int], words: list[bytes]) -> Iterator[pa.RecordBatch]:
@@ -150,39 +218,32 @@ def count_windows(longest: int, known):
         for start in range(0, len(run), 100_000):
             yield run.slice(start, 100_000)
 
+    def counted(rows: np.ndarray) -> dict[bytes, int]:
+        """Windows of one word are most of them, and few different ones: they are counted by number."""
+        more = rows[:, 2] != 0 if longest > 1 else np.zeros(len(rows), bool)
+        data = rows[more].tobytes()
+        counts = Counter([data[i:i + width] for i in range(0, len(data), width)])
+        pairs, n = np.unique(rows[~more, 0].astype(np.int64) << 32 | rows[~more, 1], return_counts=True)
+        single = np.zeros((len(pairs), longest + 1), ">u4")
+        single[:, 0], single[:, 1] = pairs >> 32, pairs & 0xFFFFFFFF
+        data = single.tobytes()
+        counts.update(dict(zip([data[i:i + width] for i in range(0, len(data), width)], n.tolist())))
+        return counts
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = known.value if known else None
-        while True:
-            numbers: dict[bytes, int] = defaultdict(count().__next__)
-            numbers[EDGE]
-            words, hashes, trie = [EDGE], np.zeros(1, np.uint64), PhraseTrie()
-            for batch in batches:
-                for part in slices(batch):
-                    found, sizes, langs = [], [], []
-                    for lang, text in zip(texts_of(part.column(0)), texts_of(part.column(1))):
-                        if b"\0" in text or b"\1" in text:
-                            text = text.replace(b"\1", b"\1\2").replace(b"\0", b"\1\1")
-                        own = text.translate(PIECES).replace(b"\n", b" \xff ").split()
-                        found += own
-                        found.append(EDGE)
-                        sizes.append(len(own) + 1)
-                        langs.append(numbers[b"\xfe" + lang])
-                    ids = np.fromiter(map(numbers.__getitem__, found), np.int64, len(found))
-                    new = list(islice(numbers, len(words), None))
-                    words += [w.removeprefix(b"\xfe") for w in new]
-                    hashes = np.append(hashes, np.fromiter((xxhash.xxh64_intdigest(plain(w), 42) for w in new), np.uint64, len(new)))
-                    ids, lang = np.append(ids, np.zeros(longest, np.int64)), np.repeat(langs, sizes)
-                    for start in range(0, len(found), BLOCK):
-                        data = windows(ids[start:start + BLOCK + longest], lang[start:start + BLOCK], longest, hashes, bitmap).tobytes()
-                        trie.add(Counter([data[i:i + width] for i in range(0, len(data), width)]))
-                        if trie.size > HELD:
-                            yield from sorted_run(trie.spill(HELD // 2), words)
-                if len(words) > WORDS:
-                    break
-            else:
-                yield from sorted_run(trie.spill(0), words)
-                return
-            yield from sorted_run(trie.spill(0), words)
+        words, trie = Words(), PhraseTrie()
+        for batch in batches:
+            for part in slices(batch):
+                ids, lang = words.read(texts_of(part.column(0)), texts_of(part.column(1)))
+                ids = np.append(ids, np.zeros(longest, np.int64))
+                for start in range(0, len(lang), BLOCK):
+                    trie.add(counted(windows(ids[start:start + BLOCK + longest], lang[start:start + BLOCK], longest, words.hashes, known.value)))
+                    if trie.size > HELD:
+                        yield from sorted_run(trie.spill(HELD // 2), words.texts)
+                if len(words.texts) > WORDS:
+                    yield from sorted_run(trie.spill(0), words.texts)
+                    words, trie = Words(), PhraseTrie()
+        yield from sorted_run(trie.spill(0), words.texts)
 
     return run
 
@@ -241,31 +302,33 @@ def merge_runs(least: int):
     return run
 
 
-def count_phrases(documents: DataFrame, longest: int, known: KnownPhrases | None, least: int) -> DataFrame:
+def known_hashes(documents: DataFrame, before: KnownHashes | None, least: int) -> KnownHashes:
+    """The frequent words, or with them the frequent pairs of them; only the bitmap comes to the driver."""
+    sent = documents.sparkSession.sparkContext.broadcast(before) if before else None
+    frequent = (documents.select("lang", "text").mapInArrow(count_hashes(sent), "hash bigint, n bigint")
+                .groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
+    place = F.col("hash").bitwiseAND((1 << KNOWN_BITS) - 1)
+    parts = (frequent.groupBy(F.shiftright(place, 15).cast("int").alias("part"))
+             .agg(F.bitmap_construct_agg(place.bitwiseAND((1 << 15) - 1)).alias("bits")).toLocalIterator())
+    bits = before.bits.copy() if before else np.zeros(1 << KNOWN_BITS - 3, np.uint8)
+    for row in parts:
+        bits[row.part * 4096:(row.part + 1) * 4096] |= np.frombuffer(row.bits, np.uint8)
+    return KnownHashes(before is not None, bits)
+
+
+def count_phrases(documents: DataFrame, longest: int, least: int) -> DataFrame:
     """Phrases of up to ``longest`` words with at least ``least`` places: ``lang, phrase, words, n``.
 
     The row without words has the number of all words of the language.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(known) if known else None
+    known = known_hashes(documents, known_hashes(documents, None, least), least)
+    sent = documents.sparkSession.sparkContext.broadcast(known)
     runs = saved(documents.select("lang", "text").mapInArrow(count_windows(longest, sent), "phrase binary, n bigint"))
     parts = (runs.repartitionByRange("phrase").sortWithinPartitions("phrase")
              .mapInArrow(merge_runs(least), "lang string, phrase string, words int, n bigint"))
     return saved(parts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
 
 
-def known_phrases(phrases: DataFrame, words: int) -> KnownPhrases:
-    """Bitmap of the words and word pairs of ``phrases``; only the bitmap comes to the driver."""
-    first, second = F.xxhash64(F.substring_index("phrase", " ", 1)), F.xxhash64(F.substring_index("phrase", " ", -1))
-    place = F.when(F.col("words") == 1, first).otherwise(F.shiftleft(first, 1).bitwiseXOR(second))
-    places = phrases.filter("words between 1 and 2").select(place.bitwiseAND((1 << KNOWN_BITS) - 1).alias("place"))
-    rows = (places.groupBy(F.floor(F.col("place") / 32768).cast("int").alias("part"))
-            .agg(F.bitmap_construct_agg(F.pmod("place", F.lit(32768))).alias("bits")).toLocalIterator())
-    bits = np.zeros(1 << KNOWN_BITS - 3, np.uint8)
-    for row in rows:
-        bits[row.part * 4096:(row.part + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
-    return KnownPhrases(words, bits)
-
-
 def collocations(documents: DataFrame, *, text_col: str = "text", lang_col: str = "lang", longest: int = LONGEST,
                  least: int = LEAST) -> DataFrame:
     """Phrases of 2 to ``longest`` words with at least ``least`` places, scored per language.
@@ -279,11 +342,7 @@ def collocations(documents: DataFrame, *, text_col: str = "text", lang_col: str
     """
     texts = documents.select(F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("und")).alias("lang"),
                              F.col(f"`{text_col}`").alias("text")).filter("text is not null")
-    phrases, known = None, None
-    for size in sorted({1, min(2, longest), longest}):
-        phrases = count_phrases(texts, size, known, least)
-        if size < longest:
-            known = known_phrases(phrases, size)
+    phrases = count_phrases(texts, longest, least)
     found = phrases.filter("words >= 2")
     inner = lambda part: found.filter("words >= 3").select("lang", part.alias("phrase"), "n")
     covered = inner(F.expr("substring(phrase, length(substring_index(phrase, ' ', 1)) + 2)")).union(

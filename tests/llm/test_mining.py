@@ -4,9 +4,7 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cirrus.llm import phrases, spelling, url_filters
 from cirrus.llm.url_filters import Rule
@@ -135,8 +133,21 @@ def test_words_of_texts(spark):
     assert spelling.group_variants(spelling.words_of(docs).drop("doc_id").limit(0)).count() == 0
 
 
-def test_known_phrases_are_all_found(spark):
-    words = [f"w{i}" for i in range(500)]
-    known = phrases.known_phrases(spark.createDataFrame([(w, 1) for w in words], "phrase string, words int"), 1)
-    hashes = [r.h for r in spark.createDataFrame([(w,) for w in words], "w string").select(F.xxhash64("w").alias("h")).collect()]
-    assert known.has(np.array(hashes, np.int64).view(np.uint64)).all() and not known.has(np.arange(1000, dtype=np.uint64)).any()
+def test_known_words_and_pairs_are_all_found(spark):
+    rng = random.Random(1)
+    words = [f"w{i}" for i in range(300)]
+    docs = spark.createDataFrame([("en", " ".join(rng.choices(words, k=200))) for _ in range(100)], "lang string, text string").repartition(3)
+    counts, pairs = Counter(), Counter()
+    for r in docs.collect():
+        own = r.text.split()
+        counts.update(own)
+        pairs.update(zip(own, own[1:]))
+    one = phrases.known_hashes(docs, None, 60)
+    two = phrases.known_hashes(docs, one, 2)
+    reader = phrases.Words()
+    hash_of = lambda *ws: (lambda ids: reader.hashes[ids] if len(ws) == 1 else phrases.pair_hashes(ids, reader.hashes))(
+        reader.read([b"en"], [" ".join(ws).encode()])[0][:-1])
+    assert {w for w in words if one.has(hash_of(w))[0]} == {w for w, n in counts.items() if n >= 60}
+    frequent = {pair for pair, n in pairs.items() if n >= 2 and min(counts[w] for w in pair) >= 60}
+    found = {pair for pair in pairs if two.has(hash_of(*pair))[0]}
+    assert frequent and frequent <= found and len(found - frequent) < 20
