@@ -262,6 +262,7 @@ def rolling_distinct_events(spark, tables_dir, out_dir: str | None = None):
 
 
 def run_hourly_temperature_series(spark, tables_dir):
+    """Regular hourly temperatures of each location, with gaps interpolated."""
     return summaries.hourly_temperature_series(_obs(spark, tables_dir))
 
 
