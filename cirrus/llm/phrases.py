@@ -30,8 +30,8 @@ from cirrus.llm.shared import saved, slices, texts_of
 LONGEST = 5
 LEAST = 100
 BURST = 1 << 14  # windows in a container
-HELD = 1_200_000  # windows in a task's trie
-WORDS = 800_000  # words that a task numbers before it begins anew
+HELD = 600_000  # windows in a task's trie
+WORDS = 400_000  # words that a task numbers before it begins anew
 KNOWN_BITS = 27
 BLOCK = 1 << 18  # words whose windows are made at once
 EDGE = b"\xff"  # stands between pieces; never part of UTF-8

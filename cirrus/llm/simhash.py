@@ -43,33 +43,40 @@ def fingerprint(text: bytes, shingle: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
+def syndromes(blocks: np.ndarray, length: int, generator: int) -> np.ndarray:
+    """Remainders of blocks of bits after division by the generator polynomial."""
+    degree = generator.bit_length() - 1
+    for bit in range(length - 1, degree - 1, -1):
+        blocks = np.where(blocks >> bit & 1, blocks ^ (generator << (bit - degree)), blocks)
+    return blocks
+
+
 def error_patterns(length: int, radius: int, generator: int, max_bits: int) -> tuple:
     """Bit patterns that lead from a block to anchors, by syndrome and then by weight.
 
-    Returns the syndrome of each possible block, all patterns, their weights beyond the radius,
-    where a syndrome's patterns begin, and how many lie within each excess.
+    Returns the syndromes of the low 12 bits and of the others, all patterns, their weights beyond the
+    radius, where a syndrome's patterns begin, and how many lie within each excess.  The syndrome of a
+    block is that of its low bits XOR that of the others.
     """
     degree = generator.bit_length() - 1
-    syndromes = np.arange(1 << length, dtype=np.int32)
-    for bit in range(length - 1, degree - 1, -1):
-        syndromes = np.where(syndromes >> bit & 1, syndromes ^ (generator << (bit - degree)), syndromes)
+    low, high = (syndromes(part, length, generator) for part in (np.arange(1 << 12), np.arange(1 << length - 12) << 12))
     patterns = np.array([sum(1 << b for b in bits) for n in range(radius + max_bits + 1)
                          for bits in combinations(range(length), n)], np.int64)
     excess = np.maximum(np.bitwise_count(patterns).astype(np.int64) - radius, 0)
-    order = np.lexsort((excess, syndromes[patterns]))
-    patterns, excess = patterns[order], excess[order]
-    of = syndromes[patterns]
+    of = syndromes(patterns, length, generator)
+    order = np.lexsort((excess, of))
+    patterns, excess, of = patterns[order], excess[order], of[order]
     count = np.stack([np.bincount(of[excess <= x], minlength=1 << degree) for x in range(max_bits + 1)], 1)
-    return syndromes, patterns, excess, np.searchsorted(of, np.arange(1 << degree)), count
+    return (low, high), patterns, excess, np.searchsorted(of, np.arange(1 << degree)), count
 
 
 def anchors(fingerprints: np.ndarray, tables: list[tuple], max_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All anchors in reach: row of the fingerprint, anchor, and whether it is the home."""
     row = np.arange(len(fingerprints))
     anchor, used, shift = np.zeros(len(row), np.int64), np.zeros(len(row), np.int64), 0
-    for (length, _, _), (syndromes, patterns, excess, first, count) in zip(CODES, tables):
+    for (length, _, _), ((low, high), patterns, excess, first, count) in zip(CODES, tables):
         block = fingerprints[row] >> shift & ((1 << length) - 1)
-        syndrome = syndromes[block]
+        syndrome = low[block & 4095] ^ high[block >> 12]
         n = count[syndrome, max_bits - used]
         at = np.repeat(first[syndrome] - np.cumsum(n) + n, n) + np.arange(n.sum())
         row, anchor, used = np.repeat(row, n), np.repeat(anchor, n), np.repeat(used, n) + excess[at]
