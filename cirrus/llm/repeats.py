@@ -58,8 +58,16 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return np.stack([spans[first, 0], ends[np.append(first[1:], len(spans)) - 1]], 1)
 
 
+def short(keys: np.ndarray) -> np.ndarray:
+    """The low half of each key.  Texts whose keys agree in it only by chance are told apart when their pieces are compared."""
+    return keys.astype(np.uint32).view(np.int32)
+
+
 def shared_keys(docs: DataFrame, least: int, parts: int) -> DataFrame:
-    """The keys that another text has too, packed, for each text that has any: ``digest, keys``."""
+    """The keys that another text has too, in short, for each text that has any: ``digest, keys``.
+
+    A shared key comes back as a row of its own, so their number doesn't depend on that of the partitions.
+    """
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -88,21 +96,18 @@ def shared_keys(docs: DataFrame, least: int, parts: int) -> DataFrame:
         found &= np.append(True, (keys[1:] != keys[:-1]) | (digests[1:] != digests[:-1]))
         order = np.argsort(digests[found], kind="stable")
         keys, digests = keys[found][order], digests[found][order]
-        first = np.flatnonzero(np.append(True, digests[1:] != digests[:-1]))[:len(digests)]
-        for at in range(0, len(first), 10_000):
-            own = first[at:at + 10_000]
-            ends = np.append(first, len(digests))[at + 1:at + 1 + len(own)]
-            yield pa.RecordBatch.from_arrays([pa.array(digests[own]), pa.array(
-                [keys[s:e].tobytes() for s, e in zip(own, ends)], pa.binary())], names=["digest", "keys"])
+        for at in range(0, len(keys), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(digests[at:at + 100_000]), pa.array(short(keys[at:at + 100_000]))],
+                                             names=["digest", "key"])
 
     return (docs.filter("id is not null").select("digest", "text").mapInArrow(file, "part bigint, keys binary, digests binary")
-            .repartition(parts, "part").mapInArrow(compare, "digest bigint, keys binary")
-            .groupBy("digest").agg(F.collect_list("keys").alias("keys")))
+            .repartition(parts, "part").mapInArrow(compare, "digest bigint, key int")
+            .repartition(parts, "digest").groupBy("digest").agg(F.collect_list("key").alias("keys")))
 
 
 def cut_pieces(least: int):
     """Task that cuts the pieces of shared keys; a copy of an earlier text is settled whole."""
-    schema = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("digest", pa.int64()), ("start", pa.int64()),
+    schema = pa.schema([("key", pa.int32()), ("id", pa.int64()), ("digest", pa.int64()), ("start", pa.int64()),
                         ("end", pa.int64()), ("piece", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,15 +118,16 @@ def cut_pieces(least: int):
                 for id_, digest, text, copy, shared in zip(*(part.column(c).to_pylist() for c in (0, 1)), texts_of(part.column(2)),
                                                            *(part.column(c).to_pylist() for c in (3, 4))):
                     if copy and len(text) >= least:
-                        rows.append((id_, id_, digest, 0, len(text), None))
+                        rows.append((id_ & 0xFFFF, id_, digest, 0, len(text), None))
                     if copy or not shared:
                         continue
                     first, end, key = pieces(text, least)
-                    own = np.flatnonzero(np.isin(key, np.frombuffer(b"".join(shared), "<u8")))
+                    key = short(key)
+                    own = np.flatnonzero(np.isin(key, np.array(shared, np.int32)))
                     settled = []
                     if len(met) > REMEMBERED:
                         met.clear()
-                    for s, e, k in zip(first[own].tolist(), end[own].tolist(), key[own].view(np.int64).tolist()):
+                    for s, e, k in zip(first[own].tolist(), end[own].tolist(), key[own].tolist()):
                         piece = text[s:e + least - 1]
                         if met.get(piece, id_) < id_:
                             settled.append((s, e + least - 1))
@@ -129,7 +135,7 @@ def cut_pieces(least: int):
                             met[piece] = id_
                             rows.append((k, id_, digest, s, e + least - 1, piece))
                     if settled:
-                        rows += [(id_, id_, digest, s, e, None) for s, e in merged(np.array(settled)).tolist()]
+                        rows += [(id_ & 0xFFFF, id_, digest, s, e, None) for s, e in merged(np.array(settled)).tolist()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [[]] * 6, schema)],
                                                  schema=schema)
 
@@ -196,7 +202,7 @@ def remove_repeats(documents: DataFrame, *, id_col: str = "doc_id", text_col: st
              .join(shared_keys(docs, least, parts), "digest", "left")
              .select("id", "digest", "copy", F.when(~F.col("copy"), F.col("keys")).alias("keys")).dropDuplicates(["id", "digest"]))
     found = (docs.join(known, ["id", "digest"], "left").select("id", "digest", "text", "copy", "keys")
-             .mapInArrow(cut_pieces(least), "key bigint, id bigint, digest bigint, start bigint, end bigint, piece binary")
+             .mapInArrow(cut_pieces(least), "key int, id bigint, digest bigint, start bigint, end bigint, piece binary")
              .repartition(parts, "key").sortWithinPartitions("key")
              .mapInArrow(compare_pieces(least), "id bigint, digest bigint, start bigint, end bigint"))
     spans = found.groupBy("id", "digest").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
