@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cirrus.operators import ingest, summaries
 from cirrus.sources.tables import FORECAST_DDL, MESSAGE_DDL, OBSERVATION_DDL, read_table
-from cirrus.streaming import views
+from cirrus.streaming import ingest_stream as S
+from cirrus.streaming import live_trends, views
 from cirrus.streaming.stored_tables import merge_changes
 
 START = dt.datetime(2025, 6, 1)
@@ -85,6 +86,30 @@ def test_jumps_survive_restarts_and_late_readings(spark, log, tmp_path):
     assert alerts() == {(3, Decimal("52.00"), 2.01), (6, Decimal("54.01"), -7.005)}
 
 
+def test_hourly_trends_take_corrected_readings_back(spark, log, tmp_path):
+    run = str(tmp_path / "trends")
+    got = lambda: {(r.city, int((r.hour - START).total_seconds() // 3600)): (r.readings, r.avg_temp, r.max_temp, r.min_temp)
+                   for r in views.stream_hourly_trends(spark, log.folder, run).collect()}
+    log.add(reading(1, "a", 0, 50), reading(2, "b", 0.5, 70), reading(3, "c", 1, 60))
+    assert got() == {("Rome", 0): (2, 60.0, 70, 50), ("Rome", 1): (1, 60.0, 60, 60)}
+    # b moves to another hour and takes the maximum with it; a late first message gives c another city; a is redelivered.
+    log.add(reading(5, "b", 2, 71), reading(0, "c", 9, 11, city="Athens"), reading(1, "a", 0, 50))
+    after = {("Rome", 0): (1, 50.0, 50, 50), ("Athens", 1): (1, 60.0, 60, 60), ("Rome", 2): (1, 71.0, 71, 71)}
+    assert got() == after
+    assert got() == after
+
+
+def test_hourly_trends_equal_the_batch_result_over_many_batches(spark, sf001, tmp_path):
+    messages = read_table(spark, sf001, "weather_messages")
+    messages.repartition(4, "offset").write.parquet(str(tmp_path / "weather_messages.parquet"))
+    stream = S.file_message_stream(spark, f"{tmp_path}/weather_messages*.parquet", None, max_files_per_trigger=1)
+    live_trends.start_hourly_counts(stream, f"{tmp_path}/run", available_now=True, total_every=3).awaitTermination()
+    assert S.completed_versions(spark, f"{tmp_path}/run/totals") == [2]
+    got = live_trends.hourly_trends(spark, f"{tmp_path}/run")
+    want = views.hourly_stats(ingest.upsert_observations(ingest.accepted_events(ingest.route_messages(messages), "observation")))
+    assert got.count() > 0 and got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
 def test_subscription_begins_at_the_newest_message(spark, log, tmp_path):
     run = str(tmp_path / "subscriber")
     other = ("weather.forecast_comparison", 4, 7, None, "not json, made up", START + dt.timedelta(days=2))
