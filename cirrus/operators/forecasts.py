@@ -104,7 +104,12 @@ def _accuracy_stats(pairs: DataFrame, keys: list) -> DataFrame:
 def forecast_accuracy(fc: DataFrame, obs: DataFrame, as_of, days: float = 7,
                       min_pairs: int = 1) -> DataFrame:
     """Per-location pair count, mean and max absolute error and condition hit rate (r2)."""
-    stats = _accuracy_stats(weighted_pairs(fc, obs, as_of, days), LOC)
+    return accuracy_of_pairs(weighted_pairs(fc, obs, as_of, days), min_pairs)
+
+
+def accuracy_of_pairs(pairs: DataFrame, min_pairs: int = 1) -> DataFrame:
+    """``forecast_accuracy`` of pairs that are counted by ``temp_error`` and ``correct`` in ``weight``."""
+    stats = _accuracy_stats(pairs, LOC)
     return (stats.filter(F.col("_n") >= min_pairs)
                  .select(*LOC, F.col("_n").alias("total_forecasts"),
                          r2(F.col("_mean_err")).alias("avg_temp_error_f"),

@@ -3,9 +3,6 @@
 A reading can be corrected at any time and then move to another hour.  Means could take an old value back, but
 extremes could not.  So the stream counts readings for each location, hour and temperature; a correction adds 1 to
 one count and takes 1 from another, and all statistics follow from the counts that are left.
-
-* ``<out_dir>/changes/batch=<id>``: changes of the counts; a repeated batch overwrites its own.
-* ``<out_dir>/totals/v=<id>``: all changes up to that batch, summed, so that a view reads few batches beside them.
 """
 
 from __future__ import annotations
@@ -14,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cirrus.functions.pandas_tasks import moved_readings
+from cirrus.functions.pandas_tasks import moved_events
 from cirrus.operators import ingest
 from cirrus.operators.common import LOC
-from cirrus.streaming import ingest_stream as S
+from cirrus.streaming.counts import Counts
 
-COUNT_KEY = [*LOC, "hour", "temperature"]
-CHANGE_DDL = "city string, state string, hour bigint, temperature string, change bigint"
+COUNT_DDL = "city string, state string, hour bigint, temperature string"
 STATE_DDL = ("first_arrived bigint, first_partition int, first_offset bigint, city string, state string, "
              "last_arrived bigint, last_partition int, last_offset bigint, hour bigint, temperature string")
 
@@ -34,46 +30,20 @@ def count_changes(messages: DataFrame) -> DataFrame:
     readings = accepted.select("event_id", *LOC, F.unix_micros("timestamp").alias("arrived"), "partition", "offset",
                                F.unix_seconds(F.date_trunc("hour", "recorded_at")).alias("hour"),
                                F.col("temperature_f").cast("string").alias("temperature"))
-    return readings.groupBy("event_id").applyInPandasWithState(moved_readings, CHANGE_DDL, STATE_DDL, "append", "NoTimeout")
-
-
-def _summed(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*COUNT_KEY).agg(F.sum("change").alias("change")).filter("change <> 0")
-
-
-def _counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Changes since the newest finished total, and that total."""
-    changes = S.read_written(spark, f"{out_dir}/changes", f"{CHANGE_DDL}, batch bigint")
-    versions = S.completed_versions(spark, f"{out_dir}/totals")
-    if not versions:
-        return changes.drop("batch")
-    totals = spark.read.schema(CHANGE_DDL).parquet(f"{out_dir}/totals/v={versions[-1]}")
-    return changes.filter(F.col("batch") > versions[-1]).drop("batch").unionByName(totals)
-
-
-class CountBatch:
-    """The ``foreachBatch`` function that writes the changes of a batch, and a total every ``total_every`` batches."""
-
-    def __init__(self, out_dir: str, total_every: int):
-        self.out_dir, self.total_every = out_dir, total_every
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _summed(batch).write.mode("overwrite").parquet(f"{self.out_dir}/changes/batch={batch_id}")
-        if (batch_id + 1) % self.total_every == 0 and batch_id not in S.completed_versions(spark, f"{self.out_dir}/totals"):
-            _summed(_counts(spark, self.out_dir)).write.mode("overwrite").parquet(f"{self.out_dir}/totals/v={batch_id}")
+    return readings.groupBy("event_id").applyInPandasWithState(
+        moved_events(["hour", "temperature"]), f"{COUNT_DDL}, change bigint", STATE_DDL, "append", "NoTimeout")
 
 
 def start_hourly_counts(messages: DataFrame, out_dir: str, *, available_now: bool = False, total_every: int = 48) -> StreamingQuery:
     """Keep the counts under ``out_dir`` current; a restart goes on where the last run ended."""
-    writer = (count_changes(messages).writeStream.outputMode("append").foreachBatch(CountBatch(out_dir, total_every))
+    writer = (count_changes(messages).writeStream.outputMode("append").foreachBatch(Counts(out_dir, COUNT_DDL, total_every=total_every).add)
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def hourly_trends(spark: SparkSession, out_dir: str) -> DataFrame:
     """Readings and temperature statistics per location and hour, from the counts alone."""
-    left = _summed(_counts(spark, out_dir)).withColumn("temperature", F.col("temperature").cast("decimal(5,2)"))
+    left = Counts(out_dir, COUNT_DDL).left(spark).withColumn("temperature", F.col("temperature").cast("decimal(5,2)"))
     known = F.when(F.col("temperature").isNotNull(), F.col("change"))
     total = F.sum((F.col("temperature") * F.col("change").cast("decimal(12,0)")).cast("decimal(18,2)")).cast("decimal(22,2)")
     return (left.groupBy(*LOC, F.timestamp_seconds("hour").alias("hour"))

@@ -7,10 +7,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cirrus.operators import ingest, summaries
+from cirrus.operators import forecasts, ingest, summaries
 from cirrus.sources.tables import FORECAST_DDL, MESSAGE_DDL, OBSERVATION_DDL, read_table
 from cirrus.streaming import ingest_stream as S
-from cirrus.streaming import live_trends, views
+from cirrus.streaming import live_accuracy, live_trends, views
 from cirrus.streaming.stored_tables import merge_changes
 
 START = dt.datetime(2025, 6, 1)
@@ -24,6 +24,14 @@ def reading(offset, event, hour, temp, city="Rome", minute=None, **more):
     return ("weather.current", 0, offset, f"{city},GA", json.dumps(value), START + dt.timedelta(minutes=offset if minute is None else minute))
 
 
+def forecast(offset, hour, temp, label="Clear", city="Rome", made=None):
+    """One message with a forecast for ``hour``, made at ``made`` (or an hour before); it arrives ``offset`` minutes after the start."""
+    at = lambda hours: (START + dt.timedelta(hours=hours)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    value = {"event_id": f"f{offset}", "city": city, "state": "GA", "current_time": at(hour - 1 if made is None else made), "forecast_hour": at(hour),
+             "forecast_summary": label, "temperature_f": temp, "recorded_at": at(hour)}
+    return ("weather.forecast_comparison", 0, offset, f"{city},GA", json.dumps(value), START + dt.timedelta(minutes=offset))
+
+
 class Log:
     """A folder of tables whose message log grows file by file."""
 
@@ -110,6 +118,43 @@ def test_hourly_trends_equal_the_batch_result_over_many_batches(spark, sf001, tm
     assert got.count() > 0 and got.exceptAll(want).count() == want.exceptAll(got).count() == 0
 
 
+def test_forecast_accuracy_takes_old_pairs_back(spark, log, tmp_path):
+    run = str(tmp_path / "accuracy")
+    got = lambda: {r.city: tuple(r)[2:] for r in views.stream_forecast_accuracy(spark, log.folder, run).collect()}
+    log.add(forecast(1, 5, 50), forecast(2, 5, 54, "Foggy", made=3), forecast(3, 90, 70), reading(4, "a", 5.5, 51))
+    assert got() == {"Rome": (2, 2.0, 3.0, 50.0)}
+    # Days later an observation arrives for the third forecast, and the second forecast is corrected.
+    log.add(reading(9000, "b", 90.2, 77), forecast(9001, 5, 53, made=3))
+    assert got() == {"Rome": (3, 3.33, 7.0, 100.0)}
+    # The reading with the largest error moves to an hour without a forecast; a redelivered message changes nothing.
+    log.add(reading(9002, "b", 40, 77), reading(4, "a", 5.5, 51))
+    assert got() == got() == {"Rome": (2, 1.5, 2.0, 100.0)}
+    # An earlier message gives the other reading another place, which has no forecasts.
+    log.add(reading(0, "a", 5, 1, city="Athens"))
+    assert got() == {}
+
+
+def test_forecast_accuracy_equals_the_batch_result_over_many_batches(spark, sf001, tmp_path):
+    messages = read_table(spark, sf001, "weather_messages")
+    messages.repartition(4, "offset").write.parquet(str(tmp_path / "weather_messages.parquet"))
+    stream = S.file_message_stream(spark, f"{tmp_path}/weather_messages*.parquet", None, max_files_per_trigger=1)
+    run = str(tmp_path / "run")
+    live_accuracy.start_accuracy(stream, run, available_now=True, total_every=3).awaitTermination()
+    assert S.completed_versions(spark, f"{run}/values/totals") == S.completed_versions(spark, f"{run}/errors/totals") == [2]
+    routed = ingest.route_messages(messages)
+    want = forecasts.forecast_accuracy(ingest.upsert_forecasts(ingest.accepted_events(routed, "forecast")),
+                                       ingest.upsert_observations(ingest.accepted_events(routed, "observation")), as_of=None, days=None)
+    got = live_accuracy.forecast_accuracy(spark, run)
+    assert got.count() > 0 and got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+    # A batch that is repeated after a failure leaves the same counts.
+    batch = live_accuracy.AccuracyBatch(run, 3)
+    for i in (2, 3):
+        rows = batch.values.changed_by(spark, i).drop("day")
+        batch(spark.createDataFrame(rows.collect(), rows.schema), i)
+    again = live_accuracy.forecast_accuracy(spark, run)
+    assert again.exceptAll(want).count() == want.exceptAll(again).count() == 0
+
+
 def test_subscription_begins_at_the_newest_message(spark, log, tmp_path):
     run = str(tmp_path / "subscriber")
     other = ("weather.forecast_comparison", 4, 7, None, "not json, made up", START + dt.timedelta(days=2))
