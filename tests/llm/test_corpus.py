@@ -150,6 +150,22 @@ def test_licences(spark):
     assert 0.3 < got[2][2] < 0.85 and got[3][2] < 0.6 and got[4] == ([], set(), 0.0)
 
 
+def test_the_closest_licence_counts(spark):
+    notices = dict(sorted(licences.TEMPLATES, key=lambda t: len(t[1])))
+    # Made-up surroundings; one notice has a word too many, one lacks its first word.
+    made = {"agpl-3.0": "river " + notices["agpl-3.0"], "lgpl-2.1": notices["lgpl-2.1"] + " stone",
+            "gpl-3.0": "Bridge is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                       "published by the Free Software Foundation, either version 3 of the License, or (at your own option) any later version.",
+            "cc0-1.0": "Licensed under CC0 1.0 Universal.", "cc-by-nc-sa-4.0": "x Licensed under CC BY-NC-SA 4.0. y", "cc-by-4.0": "Licensed under CC BY 4.0."}
+    docs = spark.createDataFrame(rows_of([f"{text} river stone {text}" for text in made.values()]), SCHEMA)
+    got = [[n.label for n in r.notices] for r in licences.find_licences(docs).orderBy("doc_id").collect()]
+    assert got == [[label] * 2 for label in made]
+    # Skipped words lower the share.
+    texts = [f"Released under {'very ' * n}the MIT License" for n in (0, 5)]
+    near, far = (r.score for r in licences.find_licences(spark.createDataFrame(rows_of(texts), SCHEMA)).orderBy("doc_id").collect())
+    assert near == 1 and far <= 0.6
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng, plain = random.Random(2), "river stone under bridge walks slowly home again today".split()
     rows = [(i, " ".join(rng.choice(plain + ["nasty", "vile"] * (i % 4 == 0)) for _ in range(40)), i % 4 == 0) for i in range(400)]
