@@ -142,18 +142,27 @@ def decode(ids: memoryview, texts: dict[int, bytes]) -> str:
     return (text[1:] if text[:1] == b" " else text).decode("utf-8", "replace")
 
 
-def encode_texts(documents: DataFrame, model_path: str, *, text_col: str = "text") -> DataFrame:
+def encode_texts(documents: DataFrame, model_path: str, *, text_col: str = "text", decoded_again: bool = False) -> DataFrame:
     """Add ``ids``, the encoded text as little-endian 32-bit integers with begin and end ids.
 
     Null and empty texts have these two ids only.  The model file is read on the driver.
+    With ``decoded_again`` each text's ids are decoded at once, and ``round_trip`` says whether that gives the same text.
     """
     model = read_model(model_path)
 
     def task():
         encoder = Encoder(model)
-        return lambda texts: [[encoder.encode(t.decode()) for t in texts]]
 
-    return add_from_text(documents, text_col, [("ids", "binary", pa.binary())], task)
+        def encode(texts: list[bytes]) -> list[list]:
+            ids = [encoder.encode(t.decode()) for t in texts]
+            if not decoded_again:
+                return [ids]
+            return [ids, [decode(memoryview(i).cast("I"), model.texts).encode() == t for i, t in zip(ids, texts)]]
+
+        return encode
+
+    fields = [("ids", "binary", pa.binary()), ("round_trip", "boolean", pa.bool_())]
+    return add_from_text(documents, text_col, fields[:2 if decoded_again else 1], task)
 
 
 def decode_ids(encoded: DataFrame, model_path: str, *, ids_col: str = "ids") -> DataFrame:

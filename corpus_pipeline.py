@@ -42,9 +42,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their pieces, the training input, and whether these decode to the same text."""
     path = tokenizer_file("piece_bpe_32k.model")
-    decoded = pieces.decode_ids(pieces.encode_texts(docs, path), path)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.withColumn("round_trip", same).drop("decoded").withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint"))
+    return pieces.encode_texts(docs, path, decoded_again=True).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint"))
 
 
 def counted(docs: DataFrame) -> DataFrame:
