@@ -24,6 +24,7 @@ SIMILARITY = 0.8
 BANDS = 8  # of ROWS hashes each: lines of similarity 0.8 share a band with probability 0.997
 ROWS = 3
 BLOCK_BYTES = 1 << 15
+FEW = 8  # lines that are compared pair by pair
 
 
 def band_keys(lines: list[bytes], shingle: int) -> np.ndarray:
@@ -72,37 +73,94 @@ def hash_of(chars: np.ndarray) -> np.uint64:
     return total[0]
 
 
-def shingles_of(line: str, shingle: int) -> frozenset[str]:
-    """Shingles of a line; a shorter line is one shingle."""
-    return frozenset([line[i:i + shingle] for i in range(max(len(line) - shingle + 1, 1))])
+def shingles_of(line: str, shingle: int) -> np.ndarray:
+    """Hashes of the distinct shingles of a line; a shorter line is one shingle."""
+    chars = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64)
+    if len(chars) <= shingle:
+        return np.array([hash_of(chars)])
+    count = len(chars) - shingle + 1
+    hashes = np.zeros(count, np.uint64)
+    for i in range(shingle):
+        hashes = hashes * np.uint64(0x100000001B3) + chars[i:i + count] + np.uint64(1)
+    return np.unique(hashes)
 
 
-def similar_pairs(members: list[tuple[int, frozenset]], similarity: float) -> list[tuple[int, int]]:
+def similar_pairs(members: list[tuple[int, np.ndarray]], similarity: float) -> list[tuple[int, int]]:
     """Links that join all lines of one band whose Jaccard similarity suffices.
 
-    A line is compared with the lines of each group until one is similar; only a group without a
-    similar line is compared in full.  So no link between groups is missed, and many variants of
-    one line cost a comparison or two each.
+    Lines that are joined already aren't compared.  In a large band, the line nearest to the average is
+    compared with all others first, which joins most variants of one line.  Each line that is left over is
+    compared only with those that ``possible_matches`` finds.  So no link between groups is missed, and
+    variants with many changes of their own are hardly ever compared.
     """
-    groups: list[list[tuple[int, frozenset]]] = []
+    keys = [key for key, _ in members]
+    sizes = np.array([len(own) for _, own in members])
+    group = np.arange(len(members))
     links = []
-    for key, own in members:
-        near, rest = [], []
-        for group in groups:
-            for other, shingles in group:
-                if not similarity * len(own) <= len(shingles) <= len(own) / similarity:
-                    continue
-                both = len(own & shingles)
-                if both >= similarity * (len(own) + len(shingles) - both):
-                    links.append((other, key))
-                    near.append(group)
-                    break
-            else:
-                rest.append(group)
-        groups = sorted([*rest, [*(m for group in near for m in group), (key, own)]], key=len, reverse=True)
+
+    def join(line: int, others: np.ndarray, both: np.ndarray) -> None:
+        for other in others[both >= similarity * (sizes[line] + sizes[others] - both)]:
+            if group[other] != group[line]:
+                links.append((keys[other], keys[line]))
+                group[group == group[other]] = group[line]
+
+    if len(members) <= FEW:
+        for line, (_, own) in enumerate(members):
+            for other in range(line):
+                if group[other] != group[line]:
+                    both = len(np.intersect1d(own, members[other][1], assume_unique=True))
+                    join(line, np.array([other]), np.array([both]))
+        return links
+
+    _, ids, often = np.unique(np.concatenate([own for _, own in members]), return_inverse=True, return_counts=True)
+    starts = np.cumsum(sizes) - sizes
+    shingles = np.split(ids, starts[1:])
+
+    def compare(line: int, others: np.ndarray) -> None:
+        own = np.zeros(len(often), bool)
+        own[shingles[line]] = True
+        begin = np.cumsum(sizes[others]) - sizes[others]
+        join(line, others, np.add.reduceat(own[np.concatenate([shingles[other] for other in others])], begin, dtype=np.int64))
+
+    usual = np.add.reduceat(often[ids], starts) / len(members)
+    middle = int(np.argmax(usual / (sizes + sizes.mean() - usual)))
+    compare(middle, np.delete(np.arange(len(members)), middle))
+    left = np.flatnonzero(group != group[middle])
+    for line, others in possible_matches(left, ids, often, sizes, similarity):
+        others = others[group[others] != group[line]]
+        if len(others):
+            compare(line, others)
     return links
 
 
+def possible_matches(wanted: np.ndarray, ids: np.ndarray, often: np.ndarray, sizes: np.ndarray,
+                     similarity: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each line ``wanted``, the lines that may be similar to it, judged by the rarest shingles of each.
+
+    ``ids`` lists the shingles line by line, ``often`` tells how many lines have each.  If all lines put
+    theirs in one order, two similar ones differ in so few that they share one of the first.  What comes
+    before the first shared one is missing in the other line, which bounds their similarity.
+    """
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order = np.lexsort((ids, often[ids], line))
+    first = (place < (1 - similarity) * sizes[line] + 2) & (often[ids[order]] > 1)
+    ids, line, place = ids[order][first], line[first], place[first]
+    lines = np.searchsorted(line, np.arange(len(sizes) + 1))
+    order = np.argsort(ids, kind="stable")
+    having, at = line[order], place[order]
+    begin = np.searchsorted(ids[order], np.arange(len(often) + 1))
+    for own in wanted:
+        shared = slice(lines[own], lines[own + 1])
+        spans = [slice(begin[i], begin[i + 1]) for i in ids[shared]]
+        if spans:
+            others, found = np.unique(np.concatenate([having[s] for s in spans]), return_index=True)
+            here = np.repeat(place[shared], [s.stop - s.start for s in spans])[found]
+            there = np.concatenate([at[s] for s in spans])[found]
+            most = np.minimum(sizes[own] - here, sizes[others] - there)
+            yield own, others[most >= similarity * (sizes[own] + sizes[others] - most)]
+
+
 def group_lines(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
                 similarity: float = SIMILARITY) -> DataFrame:
     """Group the equal and similar lines of all documents; one row per line that isn't blank.

@@ -126,6 +126,41 @@ def test_pieces_equal_the_library(docs, texts):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == [1, *library.encode(text), 2]
 
 
+def line_variants(count):
+    """Made-up variants of one line with up to 30 words of their own."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghijkl") for _ in range(6))
+    line = [word() for _ in range(120)]
+    made = []
+    for _ in range(count):
+        own = set(rng.sample(range(120), rng.randint(0, 30)))
+        made.append(" ".join(word() if i in own else w for i, w in enumerate(line)))
+    return made
+
+
+def test_variants_of_a_line_are_joined_like_by_comparing_all():
+    made = [line_dedup.shingles_of(line, 8) for line in line_variants(150)]
+    sets = [set(m.tolist()) for m in made]
+
+    def groups(links):
+        of = list(range(len(made)))
+        for a, b in links:
+            of = [of[a] if g == of[b] else g for g in of]
+        return {frozenset(i for i, g in enumerate(of) if g == one) for one in of}
+
+    every = [(a, b) for a in range(len(made)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    assert 1 < len(groups(every)) < len(made)
+    assert groups(line_dedup.similar_pairs(list(enumerate(made)), 0.8)) == groups(every)
+
+
+def test_variants_with_many_changes_are_hardly_compared():
+    made = [line_dedup.shingles_of(line, 8) for line in line_variants(400)]
+    sizes = np.array([len(m) for m in made])
+    _, ids, often = np.unique(np.concatenate(made), return_inverse=True, return_counts=True)
+    compared = sum(len(others) - 1 for _, others in line_dedup.possible_matches(np.arange(len(made)), ids, often, sizes, 0.8))
+    assert compared < 0.25 * len(made) ** 2
+
+
 def test_pipeline_checks_that_pieces_decode_to_the_text(spark, docs, texts):
     made = corpus_pipeline.encode(spark, docs, "").collect()
     assert len(made) == len(texts) and all(r.round_trip for r in made)
