@@ -31,8 +31,11 @@ class Counts:
         return changes.groupBy(*keys).agg(F.sum("change").alias("change")).filter("change <> 0")
 
     def _write(self, changes: DataFrame, path: str) -> None:
-        writer = self._summed(changes).write.mode("overwrite")
-        (writer.partitionBy(self.split) if self.split else writer).parquet(f"{self.folder}/{path}")
+        summed = self._summed(changes)
+        if self.split:
+            summed.hint("rebalance", self.split).write.mode("overwrite").partitionBy(self.split).parquet(f"{self.folder}/{path}")
+        else:
+            summed.write.mode("overwrite").parquet(f"{self.folder}/{path}")
 
     def add(self, changes: DataFrame, batch: int) -> None:
         """Save the changes of a batch, and a total after every ``total_every`` batches."""

@@ -16,35 +16,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cirrus.functions.pandas_tasks import moved_events
 from cirrus.operators import forecasts, ingest
 from cirrus.operators.common import LOC
 from cirrus.streaming.counts import Counts
+from cirrus.streaming.moves import Moves
 
-VALUE_DDL = "city string, state string, kind string, hour bigint, temperature string, summary string"
-STATE_DDL = ("first_arrived bigint, first_partition int, first_offset bigint, city string, state string, last_arrived bigint, "
-             "last_partition int, last_offset bigint, kind string, hour bigint, temperature string, summary string")
+VALUES = "kind string, hour bigint, temperature string, summary string"
+VALUE_DDL = f"city string, state string, {VALUES}"
 ERROR_DDL = "city string, state string, temp_error decimal(6,2), correct boolean"
 DAY = 86_400
 
 
-def value_changes(messages: DataFrame) -> DataFrame:
-    """Changes of the counts of forecasts and observations that a stream of messages brings about.
-
-    Spark keeps one small state row for each event, since an event may be corrected however late.
-    """
+def counted_events(messages: DataFrame) -> DataFrame:
+    """The accepted forecasts and observations of some messages, with the values that count."""
     routed = ingest.route_messages(messages, distinct=False)
 
     def events(kind: str, key: list[str], hour: str, summary: str) -> DataFrame:
         return ingest.accepted_events(routed, kind).select(
-            F.to_json(F.struct(F.lit(kind).alias("kind"), *key)).alias("event"), *LOC, F.unix_micros("timestamp").alias("arrived"),
-            "partition", "offset", F.lit(kind).alias("kind"), F.unix_seconds(F.date_trunc("hour", hour)).alias("hour"),
+            F.to_json(F.struct(F.lit(kind).alias("kind"), *key)).alias("event"), *LOC, *ingest.ARRIVAL,
+            F.lit(kind).alias("kind"), F.unix_seconds(F.date_trunc("hour", hour)).alias("hour"),
             F.col("temperature_f").cast("string").alias("temperature"), F.col(summary).alias("summary"))
 
-    both = (events("observation", ["event_id"], "recorded_at", "summary")
+    return (events("observation", ["event_id"], "recorded_at", "summary")
             .unionByName(events("forecast", ingest.FC_KEY, "forecast_hour", "forecast_summary")))
-    return both.groupBy("event").applyInPandasWithState(
-        moved_events(["kind", "hour", "temperature", "summary"]), f"{VALUE_DDL}, change bigint", STATE_DDL, "append", "NoTimeout")
 
 
 def pair_changes(before: DataFrame, changed: DataFrame) -> DataFrame:
@@ -81,7 +75,8 @@ class AccuracyBatch:
 
 def start_accuracy(messages: DataFrame, out_dir: str, *, available_now: bool = False, total_every: int = 48) -> StreamingQuery:
     """Keep the counts under ``out_dir`` current; a restart goes on where the last run ended."""
-    writer = (value_changes(messages).writeStream.outputMode("append").foreachBatch(AccuracyBatch(out_dir, total_every))
+    moves, save = Moves(f"{out_dir}/events", VALUES, total_every), AccuracyBatch(out_dir, total_every)
+    writer = (messages.writeStream.foreachBatch(lambda batch, i: save(moves.add(counted_events(batch), i), i))
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 

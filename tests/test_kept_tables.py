@@ -155,6 +155,15 @@ def test_forecast_accuracy_equals_the_batch_result_over_many_batches(spark, sf00
     assert again.exceptAll(want).count() == want.exceptAll(again).count() == 0
 
 
+@pytest.mark.parametrize("start", [live_trends.start_hourly_counts, live_accuracy.start_accuracy])
+def test_counts_keep_no_state_for_each_event_in_memory(spark, log, tmp_path, start):
+    log.add(reading(1, "a", 0, 50), reading(2, "b", 0, 51), forecast(3, 0, 52))
+    query = start(S.file_message_stream(spark, f"{log.folder}/weather_messages*.parquet", None), str(tmp_path / "run"), available_now=True)
+    query.awaitTermination()
+    assert any(p["numInputRows"] for p in query.recentProgress)
+    assert not any(p["stateOperators"] for p in query.recentProgress)
+
+
 def test_subscription_begins_at_the_newest_message(spark, log, tmp_path):
     run = str(tmp_path / "subscriber")
     other = ("weather.forecast_comparison", 4, 7, None, "not json, made up", START + dt.timedelta(days=2))
