@@ -11,32 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cirrus.functions.pandas_tasks import moved_events
 from cirrus.operators import ingest
 from cirrus.operators.common import LOC
 from cirrus.streaming.counts import Counts
+from cirrus.streaming.moves import Moves
 
-COUNT_DDL = "city string, state string, hour bigint, temperature string"
-STATE_DDL = ("first_arrived bigint, first_partition int, first_offset bigint, city string, state string, "
-             "last_arrived bigint, last_partition int, last_offset bigint, hour bigint, temperature string")
+VALUES = "hour bigint, temperature string"
+COUNT_DDL = f"city string, state string, {VALUES}"
 
 
-def count_changes(messages: DataFrame) -> DataFrame:
-    """Changes of the counts by location, hour (in seconds) and temperature that a stream of messages brings about.
-
-    Spark keeps one small state row for each event, since an event may be corrected however late.
-    """
+def counted_readings(messages: DataFrame) -> DataFrame:
+    """The accepted readings of some messages, with the hour (in seconds) and temperature that count."""
     accepted = ingest.accepted_events(ingest.route_messages(messages, distinct=False), "observation")
-    readings = accepted.select("event_id", *LOC, F.unix_micros("timestamp").alias("arrived"), "partition", "offset",
-                               F.unix_seconds(F.date_trunc("hour", "recorded_at")).alias("hour"),
-                               F.col("temperature_f").cast("string").alias("temperature"))
-    return readings.groupBy("event_id").applyInPandasWithState(
-        moved_events(["hour", "temperature"]), f"{COUNT_DDL}, change bigint", STATE_DDL, "append", "NoTimeout")
+    return accepted.select(F.col("event_id").alias("event"), *LOC, *ingest.ARRIVAL,
+                           F.unix_seconds(F.date_trunc("hour", "recorded_at")).alias("hour"),
+                           F.col("temperature_f").cast("string").alias("temperature"))
 
 
 def start_hourly_counts(messages: DataFrame, out_dir: str, *, available_now: bool = False, total_every: int = 48) -> StreamingQuery:
     """Keep the counts under ``out_dir`` current; a restart goes on where the last run ended."""
-    writer = (count_changes(messages).writeStream.outputMode("append").foreachBatch(Counts(out_dir, COUNT_DDL, total_every=total_every).add)
+    moves, counts = Moves(f"{out_dir}/events", VALUES, total_every), Counts(out_dir, COUNT_DDL, total_every=total_every)
+    writer = (messages.writeStream.foreachBatch(lambda batch, i: counts.add(moves.add(counted_readings(batch), i), i))
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
