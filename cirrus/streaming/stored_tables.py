@@ -11,7 +11,7 @@ batches since the last one only, whatever order events arrive in.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.operators import ingest
@@ -34,15 +34,16 @@ def merge_resolved(stored: DataFrame, resolved: DataFrame, key: list[str], first
     """
     new = resolved.select(*key, F.struct(*first).alias("_first"), F.struct(*last).alias("_last"),
                           F.col("first_seq").alias("_from"), F.col("last_seq").alias("_to"))
-    earlier = F.coalesce(F.col("_from") < F.col("first_seq"), F.lit(False))
+    added = F.col("_held").isNull()
+    earlier = added | F.coalesce(F.col("_from") < F.col("first_seq"), F.lit(False))
     later = F.col("_to").isNotNull() & F.coalesce(F.col("_to") > F.col("last_seq"), F.lit(True))
     taken = ({c: F.when(earlier, F.col(f"_first.{c}")).otherwise(F.col(c)) for c in first}
              | {c: F.when(later, F.col(f"_last.{c}")).otherwise(F.col(c)) for c in last}
              | {"first_seq": F.when(earlier, F.col("_from")).otherwise(F.col("first_seq")),
-                "last_seq": F.when(later, F.col("_to")).otherwise(F.col("last_seq"))})
-    merged = stored.join(new, key, "left").select(*[taken.get(c, F.col(c)).alias(c) for c in stored.columns])
-    added = resolved.join(stored.select(*key).distinct(), key, "left_anti").withColumn(FOLDER, F.to_date("recorded_at"))
-    return merged.unionByName(added, allowMissingColumns=True)
+                "last_seq": F.when(later, F.col("_to")).otherwise(F.col("last_seq")),
+                FOLDER: F.when(added, F.to_date("_last.recorded_at")).otherwise(F.col(FOLDER))})
+    both = stored.withColumn("_held", F.lit(True)).join(new, key, "full")
+    return both.select(*[taken.get(c, F.col(c)).alias(c) for c in stored.columns])
 
 
 def _write(rows: DataFrame, path: str) -> None:
@@ -67,8 +68,8 @@ def _last_batch(spark: SparkSession, stream_dir: str, kind: str) -> int | None:
 def merge_changes(spark: SparkSession, tables_dir: str, stream_dir: str) -> None:
     """Merge the events that the stream has accepted since the last merge into both stored tables.
 
-    The tables lie under ``<stream_dir>/tables``; the first merge begins with those of ``tables_dir``.
-    Changed folders are written aside first and then put in place, so a merge that was cut off is
+    The tables lie under ``<stream_dir>/tables``; the first merge writes those of ``tables_dir`` with all events
+    so far.  Later on, changed folders are written aside first and then put in place, so a merge that was cut off is
     finished by the next one.
     """
     for name, (kind, upsert, key, first, last) in TABLES.items():
@@ -82,17 +83,25 @@ def merge_changes(spark: SparkSession, tables_dir: str, stream_dir: str) -> None
             _write(_read(spark, f"{steps}/aside/v={batch}", name), table)
             return done(batch)
 
+        def news_of(batches: Column) -> DataFrame:
+            return upsert(S.changes(spark, stream_dir, kind).filter(batches), keep_seq=True)
+
         since = max(S.completed_versions(spark, f"{steps}/done"), default=None)
+        newest = _last_batch(spark, stream_dir, kind)
         if since is None:
-            stored = read_table(spark, tables_dir, name).withColumn(FOLDER, F.to_date("recorded_at"))
-            _write(stored.withColumns({c: F.lit(None).cast(SEQUENCE) for c in ("first_seq", "last_seq")}), table)
-            since = done(-1)
+            # If this merge is cut off, the next one repeats it with the same batches, so it fills the same folders.
+            begun = S.completed_versions(spark, f"{steps}/begun")
+            until = begun[0] if begun else -1 if newest is None else newest
+            spark.range(1).write.mode("overwrite").parquet(f"{steps}/begun/v={until}")
+            stored = (read_table(spark, tables_dir, name).withColumn(FOLDER, F.to_date("recorded_at"))
+                      .withColumns({c: F.lit(None).cast(SEQUENCE) for c in ("first_seq", "last_seq")}))
+            _write(stored if until < 0 else merge_resolved(stored, news_of(F.col("batch") <= until), key, first, last), table)
+            since = done(until)
         for batch in S.completed_versions(spark, f"{steps}/aside"):
             if batch > since:
                 since = put_in_place(batch)
-        newest = _last_batch(spark, stream_dir, kind)
         if newest is not None and newest > since:
-            news = upsert(S.changes(spark, stream_dir, kind).filter(F.col("batch") > since), keep_seq=True)
+            news = news_of(F.col("batch") > since)
             stored = _read(spark, table, name)
             held = stored.join(news.select(*key), key, "left_semi").select(FOLDER)
             added = news.join(stored.select(*key), key, "left_anti").select(F.to_date("recorded_at").alias(FOLDER))
