@@ -82,7 +82,15 @@ def shingles_of(line: str, shingle: int) -> np.ndarray:
     hashes = np.zeros(count, np.uint64)
     for i in range(shingle):
         hashes = hashes * np.uint64(0x100000001B3) + chars[i:i + count] + np.uint64(1)
-    return np.unique(hashes)
+    hashes.sort()  # much faster than numpy's search for distinct values
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
+
+
+def in_both(one: np.ndarray, other: np.ndarray) -> int:
+    """How many shingles two lines share."""
+    every = np.concatenate([one, other])
+    every.sort()
+    return np.count_nonzero(every[1:] == every[:-1])
 
 
 def similar_pairs(members: list[tuple[int, np.ndarray]], similarity: float) -> list[tuple[int, int]]:
@@ -90,8 +98,9 @@ def similar_pairs(members: list[tuple[int, np.ndarray]], similarity: float) -> l
 
     Lines that are joined already aren't compared.  In a large band, the line nearest to the average is
     compared with all others first, which joins most variants of one line.  Each line that is left over is
-    compared only with those that ``possible_matches`` finds.  So no link between groups is missed, and
-    variants with many changes of their own are hardly ever compared.
+    compared only with those that ``possible_matches`` finds and that are about as far from the first line:
+    Jaccard distances obey the triangle inequality.  So no link between groups is missed, and variants with
+    many changes of their own are hardly ever compared.
     """
     keys = [key for key, _ in members]
     sizes = np.array([len(own) for _, own in members])
@@ -108,7 +117,7 @@ def similar_pairs(members: list[tuple[int, np.ndarray]], similarity: float) -> l
         for line, (_, own) in enumerate(members):
             for other in range(line):
                 if group[other] != group[line]:
-                    both = len(np.intersect1d(own, members[other][1], assume_unique=True))
+                    both = in_both(own, members[other][1])
                     join(line, np.array([other]), np.array([both]))
         return links
 
@@ -116,18 +125,23 @@ def similar_pairs(members: list[tuple[int, np.ndarray]], similarity: float) -> l
     starts = np.cumsum(sizes) - sizes
     shingles = np.split(ids, starts[1:])
 
-    def compare(line: int, others: np.ndarray) -> None:
+    def compare(line: int, others: np.ndarray) -> np.ndarray:
         own = np.zeros(len(often), bool)
         own[shingles[line]] = True
         begin = np.cumsum(sizes[others]) - sizes[others]
-        join(line, others, np.add.reduceat(own[np.concatenate([shingles[other] for other in others])], begin, dtype=np.int64))
+        both = np.add.reduceat(own[np.concatenate([shingles[other] for other in others])], begin, dtype=np.int64)
+        join(line, others, both)
+        return 1 - both / (sizes[line] + sizes[others] - both)
 
     usual = np.add.reduceat(often[ids], starts) / len(members)
     middle = int(np.argmax(usual / (sizes + sizes.mean() - usual)))
-    compare(middle, np.delete(np.arange(len(members)), middle))
+    others = np.delete(np.arange(len(members)), middle)
+    distance = np.zeros(len(members))
+    distance[others] = compare(middle, others)
     left = np.flatnonzero(group != group[middle])
     for line, others in possible_matches(left, ids, often, sizes, similarity):
-        others = others[group[others] != group[line]]
+        near = np.abs(distance[others] - distance[line]) < 1 - similarity + 1e-9
+        others = others[near & (group[others] != group[line])]
         if len(others):
             compare(line, others)
     return links
@@ -150,11 +164,16 @@ def possible_matches(wanted: np.ndarray, ids: np.ndarray, often: np.ndarray, siz
     order = np.argsort(ids, kind="stable")
     having, at = line[order], place[order]
     begin = np.searchsorted(ids[order], np.arange(len(often) + 1))
+    met = np.full(len(sizes), -1)
     for own in wanted:
         shared = slice(lines[own], lines[own + 1])
         spans = [slice(begin[i], begin[i + 1]) for i in ids[shared]]
         if spans:
-            others, found = np.unique(np.concatenate([having[s] for s in spans]), return_index=True)
+            all_having = np.concatenate([having[s] for s in spans])
+            met[all_having[::-1]] = np.arange(len(all_having))[::-1]  # the first shared shingle is written last
+            others = np.flatnonzero(met >= 0)
+            found = met[others]
+            met[others] = -1
             here = np.repeat(place[shared], [s.stop - s.start for s in spans])[found]
             there = np.concatenate([at[s] for s in spans])[found]
             most = np.minimum(sizes[own] - here, sizes[others] - there)

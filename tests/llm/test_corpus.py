@@ -153,6 +153,12 @@ def test_variants_of_a_line_are_joined_like_by_comparing_all():
     assert groups(line_dedup.similar_pairs(list(enumerate(made)), 0.8)) == groups(every)
 
 
+def test_shared_shingles_of_two_lines():
+    one, other = (line_dedup.shingles_of(line, 3) for line in ("abcabcabcd", "xabcab"))
+    assert len(one) == 4 and len(other) == 4
+    assert line_dedup.in_both(one, other) == 3
+
+
 def test_variants_with_many_changes_are_hardly_compared():
     made = [line_dedup.shingles_of(line, 8) for line in line_variants(400)]
     sizes = np.array([len(m) for m in made])
