@@ -24,7 +24,9 @@ from cirrus.llm.shared import add_from_text
 SPACE = "▁"
 # Spaces and the letters, or the other characters, that follow: no piece of a supported model goes on beyond such a part.
 PART = re.compile(rf"{SPACE}*(?:[^\W\d_²]+|(?:[^{SPACE}\w]|[\d_²])+)|{SPACE}+")
-REMEMBERED = 400_000
+REMEMBERED = 1 << 20  # characters of the parts that an encoder remembers, twice at most; each part counts PART_COST more
+PART_COST = 8
+FITS = 200_000  # pairs of pieces whose fit is remembered
 
 
 @dataclass
@@ -88,6 +90,8 @@ class Encoder:
         self.automaton.make_automaton()
         self.fits: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+        self.size = 0
 
     def compatible(self, left: str, right: str) -> bool:
         fit = self.fits[left, right] = merged(left + right, self.scores) == [left, right]
@@ -127,12 +131,15 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian 32-bit integers, with the begin and end ids."""
-        known = self.known
         parts = PART.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        if len(known) > REMEMBERED:
-            known.clear()
+        if self.size > REMEMBERED:  # parts that occur again move on to the new dictionary, the others go with the old one
+            self.before, self.known, self.size = self.known, {}, 0
+        if len(self.fits) > FITS:
+            self.fits.clear()
+        known, before = self.known, self.before
         for part in set(parts).difference(known):
-            known[part] = self.ids(part)
+            known[part] = before[part] if part in before else self.ids(part)
+            self.size += len(part) + PART_COST
         return b"".join([self.packed_ends[0], *map(known.__getitem__, parts), self.packed_ends[1]])
 
 

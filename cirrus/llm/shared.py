@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                    for b in range(256))
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 
 
 def words(text: bytes) -> list[bytes]:

@@ -126,6 +126,17 @@ def test_pieces_equal_the_library(docs, texts):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == [1, *library.encode(text), 2]
 
 
+def test_encoder_forgets_parts_that_do_not_come_back(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 2000)
+    monkeypatch.setattr(pieces, "FITS", 50)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoder, rng = pieces.Encoder(pieces.read_model(path)), random.Random(4)
+    made = [" ".join("".join(rng.choice("abeinrst") for _ in range(6)) for _ in range(20)) for _ in range(100)]
+    first = [encoder.encode(text) for text in made]
+    assert sum(map(len, [*encoder.known, *encoder.before])) < 5000
+    assert [encoder.encode(text) for text in made] == first
+
+
 def line_variants(count):
     """Made-up variants of one line with up to 30 words of their own."""
     rng = random.Random(5)
