@@ -31,6 +31,7 @@ LONGEST = 5
 LEAST = 100
 BURST = 1 << 14  # windows in a container
 HELD = 600_000  # windows in a task's trie
+SPILLED = 1 << 16  # windows that leave it at once
 WORDS = 400_000  # words that a task numbers before it begins anew
 KNOWN_BITS = 27
 BLOCK = 1 << 18  # words whose windows are made at once
@@ -87,8 +88,11 @@ class PhraseTrie:
             elif own:
                 yield before, own
 
-    def spill(self, keep: int) -> dict[bytes, int]:
-        """Take out whole containers, the largest first, until at most ``keep`` windows are left."""
+    def spill(self, keep: int) -> Iterator[dict[bytes, int]]:
+        """Take out whole containers, the largest first, until at most ``keep`` windows are left.
+
+        They come a few at a time, so that what is taken out never needs as much memory again.
+        """
         out: dict[bytes, int] = {}
         for before, own in sorted(self.containers(), key=lambda c: -len(c[1])):
             if self.size <= keep:
@@ -96,7 +100,11 @@ class PhraseTrie:
             out.update((before + rest, n) for rest, n in own.items())
             self.size -= len(own)
             own.clear()
-        return out
+            if len(out) > SPILLED:
+                yield out
+                out = {}
+        if out:
+            yield out
 
 
 @dataclass
@@ -205,18 +213,15 @@ def count_windows(longest: int, known):
     """Task that turns texts into sorted runs of counted windows: ``phrase, n``."""
     width = 4 * (longest + 1)
 
-    def sorted_run(counts: dict[bytes, int], words: list[bytes]) -> Iterator[pa.RecordBatch]:
-        if not counts:
-            return
-        ids = np.frombuffer(b"".join(counts), ">u4").reshape(-1, longest + 1)
-        numbers = np.fromiter(counts.values(), np.int64, len(counts))
+    def sorted_runs(spilled: Iterator[dict[bytes, int]], words: list[bytes]) -> Iterator[pa.RecordBatch]:
         texts = pa.array(words, pa.binary())
-        columns = [texts.take(pa.array(ids[:, k].astype(np.int64), mask=ids[:, k] == 0)) for k in range(longest + 1)]
-        phrases = pc.binary_join_element_wise(*columns, pa.scalar(SEPARATOR, pa.binary()), null_handling="skip")
-        order = pc.sort_indices(phrases)
-        run = pa.RecordBatch.from_arrays([phrases.take(order), pa.array(numbers).take(order)], names=["phrase", "n"])
-        for start in range(0, len(run), 100_000):
-            yield run.slice(start, 100_000)
+        for counts in spilled:
+            ids = np.frombuffer(b"".join(counts), ">u4").reshape(-1, longest + 1)
+            numbers = np.fromiter(counts.values(), np.int64, len(counts))
+            columns = [texts.take(pa.array(ids[:, k].astype(np.int64), mask=ids[:, k] == 0)) for k in range(longest + 1)]
+            phrases = pc.binary_join_element_wise(*columns, pa.scalar(SEPARATOR, pa.binary()), null_handling="skip")
+            order = pc.sort_indices(phrases)
+            yield pa.RecordBatch.from_arrays([phrases.take(order), pa.array(numbers).take(order)], names=["phrase", "n"])
 
     def counted(rows: np.ndarray) -> dict[bytes, int]:
         """Windows of one word are most of them, and few different ones: they are counted by number."""
@@ -239,11 +244,11 @@ def count_windows(longest: int, known):
                 for start in range(0, len(lang), BLOCK):
                     trie.add(counted(windows(ids[start:start + BLOCK + longest], lang[start:start + BLOCK], longest, words.hashes, known.value)))
                     if trie.size > HELD:
-                        yield from sorted_run(trie.spill(HELD // 2), words.texts)
+                        yield from sorted_runs(trie.spill(HELD // 2), words.texts)
                 if len(words.texts) > WORDS:
-                    yield from sorted_run(trie.spill(0), words.texts)
+                    yield from sorted_runs(trie.spill(0), words.texts)
                     words, trie = Words(), PhraseTrie()
-        yield from sorted_run(trie.spill(0), words.texts)
+        yield from sorted_runs(trie.spill(0), words.texts)
 
     return run
 

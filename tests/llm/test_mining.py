@@ -56,6 +56,17 @@ def test_phrases_match_plain_counts(spark, monkeypatch, held):
     assert got == sorted(phrases_by_hand(rows, 12, 30)) and len(got) > 60
 
 
+def test_windows_leave_the_trie_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(phrases, "BURST", 8)
+    monkeypatch.setattr(phrases, "SPILLED", 20)
+    windows = {bytes([0, 0, 0, a, 0, 0, 0, b]): a + b for a in range(20) for b in range(20)}
+    trie = phrases.PhraseTrie()
+    trie.add(windows)
+    spilled = list(trie.spill(0))
+    assert max(map(len, spilled)) <= 40 and trie.size == 0
+    assert sum(map(len, spilled)) == len(windows) and {k: n for part in spilled for k, n in part.items()} == windows
+
+
 def test_phrases_without_frequent_words(spark):
     docs = spark.createDataFrame([("en", "one two three")], "lang string, text string")
     assert phrases.collocations(docs).count() == 0
