@@ -147,7 +147,8 @@ def find_disclosures(documents: DataFrame, *, text_col: str = "text", least_docu
                    .groupBy("hash", "word").agg(F.max("share").alias("share")))
     held = texts.select("digest", F.explode(F.array_distinct(words_of(F.col("text")))).alias("held")).select("digest", F.xxhash64("held").alias("hash"))
     shares = saved(held.join(scored, "hash").groupBy("digest").agg(F.map_from_entries(F.collect_set(F.struct("word", "share"))).alias("__shares")))
-    found = documents.select(*kept, text.alias("__text"), F.xxhash64(text).alias("digest")).join(shares, "digest", "left")
+    # Shares grow with the corpus, so they meet the texts in a shuffle at any size instead of going to every task.
+    found = documents.select(*kept, text.alias("__text"), F.xxhash64(text).alias("digest")).join(shares.hint("merge"), "digest", "left")
     places = F.array_sort(revealing_places(F.col("__text"), F.col("__shares"), F.col("personal"), remove))
     return found.withColumn("personal", F.coalesce(personal_data(F.col("__text")), none)).select(
         *kept, "personal", F.when(F.col("__shares").isNotNull(), places).otherwise(F.array().cast(REVEALING)).alias("revealing"))

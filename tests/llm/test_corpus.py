@@ -249,6 +249,12 @@ def test_revealing_words_are_marked_everywhere(spark):
         0: [(0, 3), (len(made[0]) - 3, len(made[0]))], 1: [(0, 3)], 2: [(4, 7)], 3: [], 4: [], 5: []}
 
 
+def test_shares_of_texts_are_not_sent_to_every_task(spark, capsys):
+    disclosure.find_disclosures(spark.createDataFrame(rows_of(["Kim kim@x.org", "Kim kim@x.org 1"]), SCHEMA)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_sanitised_text(spark):
     # A made-up address.
     docs = spark.createDataFrame([("Kim (kim@x.org) lives in Rome.",)], "text string")
